@@ -58,6 +58,7 @@ RECORD_SCHEMA = pa.schema(
         ("capture", pa.string()),
         ("packet_no", pa.int64()),
         ("ts_us", pa.int64()),
+        ("prev_ts_us", pa.int64()),
         ("captured_len", pa.int32()),
         ("original_len", pa.int32()),
         ("link_type", pa.int32()),
@@ -69,7 +70,7 @@ RECORD_SCHEMA = pa.schema(
 )
 
 RECORD_DDL = (
-    "capture string, packet_no bigint, ts_us bigint, captured_len int, original_len int, "
+    "capture string, packet_no bigint, ts_us bigint, prev_ts_us bigint, captured_len int, original_len int, "
     "link_type int, snaplen bigint, frame binary, status string, packet_count bigint"
 )
 
@@ -119,6 +120,7 @@ def cut_records(path: str, data: memoryview, out: _Batcher, strict: bool) -> Ite
     """Walks one capture file, adding a row per whole record and a final status row."""
     status, order, unit_ns, link_type, snaplen = _file_layout(data)
     count = 0
+    previous_us = None
     if status == STATUS_OK:
         header = struct.Struct(order + "IIII")
         pos, end = FILE_HEADER_BYTES, len(data)
@@ -132,16 +134,19 @@ def cut_records(path: str, data: memoryview, out: _Batcher, strict: bool) -> Ite
                 status = STATUS_TRUNCATED
                 break
             count += 1
+            ts_us = seconds * 1_000_000 + (fraction * unit_ns) // 1000
             out.add(
                 capture=path,
                 packet_no=count,
-                ts_us=seconds * 1_000_000 + (fraction * unit_ns) // 1000,
+                ts_us=ts_us,
+                prev_ts_us=previous_us,
                 captured_len=captured,
                 original_len=original,
                 link_type=link_type,
                 snaplen=snaplen,
                 frame=bytes(data[body : body + captured]),
             )
+            previous_us = ts_us
             pos = body + captured
             if len(out) >= _ROWS_PER_BATCH:
                 yield out.flush()
@@ -191,7 +196,9 @@ def decode_records(files: DataFrame, mode: str = "permissive", spread: bool = Tr
     """Cuts every capture of ``files`` (columns ``path``, ``content``) into records.
 
     Returns packet rows (``status`` null) and one status row per file
-    (``status`` set), in the layout of :data:`RECORD_DDL`. In ``strict``
+    (``status`` set), in the layout of :data:`RECORD_DDL`. ``prev_ts_us`` is
+    the time of the record just before in file order, so order checks need
+    no shuffle. In ``strict``
     mode any file that is not a complete supported capture fails the job.
     """
     if mode not in ("strict", "permissive"):
