@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.operators import mentions as mn
 from trafficlens.operators import packets as pkt
+from trafficlens.functions import packet as pk
 from trafficlens.sources import pcap, tables
 
 
@@ -33,9 +34,14 @@ def capture_files_list(spark: SparkSession, folder: str) -> DataFrame:
     return pcap.list_captures(tables.read_table(spark, folder, tables.CAPTURE_FILES))
 
 
-def pcap_packets_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Strict decode: one row per record; any damaged or unsupported file fails the job."""
-    return _packets(spark, folder, "strict").select(*pcap.PACKET_COLUMNS)
+def pcap_packets_scan(spark: SparkSession, folder: str, mode: str = "skip") -> DataFrame:
+    """One row per record of every complete, supported capture.
+
+    ``strict`` fails the job on any damaged or unsupported file; the default
+    ``skip`` leaves such files out whole (:func:`pcap_tolerant_scan` reports
+    them), so the rows are those a strict decode of the sound files gives.
+    """
+    return _packets(spark, folder, mode).select(*pk.PACKET_COLUMNS)
 
 
 def pcap_tolerant_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,13 +108,18 @@ def syn_scan_report(spark: SparkSession, folder: str, min_syn: int = 100) -> Dat
 
 def distinct_ips_per_capture(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct addresses per capture from packet headers and from decoded text, side by side."""
-    header = pkt.header_ips_per_capture(_packets(spark, folder))
+    zero = F.lit(0).cast("bigint")
+    files = tables.capture_files(spark, folder)
+    header = pkt.header_ips_per_capture(pcap.packets_from_records(pcap.decode_records(files, "permissive")))
+    header_all = (
+        files.select(F.col("path").alias("capture"))
+        .join(header, "capture", "left")
+        .select("capture", F.coalesce("header_ips", zero).alias("header_ips"))
+    )
     text = mn.text_addresses(_dumps(spark, folder)).groupBy("capture").agg(F.count(F.lit(1)).alias("text_ips"))
     listed = _dumps(spark, folder).select("capture").distinct()
-    text_all = listed.join(text, "capture", "left").select(
-        "capture", F.coalesce("text_ips", F.lit(0).cast("bigint")).alias("text_ips")
-    )
-    return header.join(text_all, "capture", "full").select("capture", "header_ips", "text_ips")
+    text_all = listed.join(text, "capture", "left").select("capture", F.coalesce("text_ips", zero).alias("text_ips"))
+    return header_all.join(text_all, "capture", "full").select("capture", "header_ips", "text_ips")
 
 
 # Decoded text.

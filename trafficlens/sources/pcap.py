@@ -76,6 +76,11 @@ RECORD_DDL = (
 
 _ROWS_PER_BATCH = 4096
 
+# How damaged or unsupported files are handled: fail the job, leave the
+# whole file out (its status row still reports it), or keep the records
+# read before the damage.
+DECODE_MODES = ("strict", "skip", "permissive")
+
 
 class CaptureDecodeError(ValueError):
     """A capture file that strict decoding cannot accept."""
@@ -116,11 +121,39 @@ class _Batcher:
         return batch
 
 
-def cut_records(path: str, data: memoryview, out: _Batcher, strict: bool) -> Iterator[pa.RecordBatch]:
-    """Walks one capture file, adding a row per whole record and a final status row."""
+def file_status(data: memoryview) -> str:
+    """Status of one capture file, found by walking its record headers only."""
+    status, order, _, _, _ = _file_layout(data)
+    if status != STATUS_OK:
+        return status
+    header = struct.Struct(order + "IIII")
+    pos, end = FILE_HEADER_BYTES, len(data)
+    while pos < end:
+        if end - pos < RECORD_HEADER_BYTES:
+            return STATUS_TRUNCATED
+        captured = header.unpack_from(data, pos)[2]
+        pos += RECORD_HEADER_BYTES
+        if captured > end - pos:
+            return STATUS_TRUNCATED
+        pos += captured
+    return STATUS_OK
+
+
+def cut_records(path: str, data: memoryview, out: _Batcher, mode: str) -> Iterator[pa.RecordBatch]:
+    """Walks one capture file, adding a row per whole record and a final status row.
+
+    ``strict`` raises on a file that is not a complete supported capture;
+    ``skip`` emits no record of such a file, only its status row;
+    ``permissive`` keeps the records read before any damage.
+    """
     status, order, unit_ns, link_type, snaplen = _file_layout(data)
     count = 0
     previous_us = None
+    if mode == "skip" and status == STATUS_OK:
+        whole = file_status(data)
+        if whole != STATUS_OK:
+            status = whole
+            count = None
     if status == STATUS_OK:
         header = struct.Struct(order + "IIII")
         pos, end = FILE_HEADER_BYTES, len(data)
@@ -150,18 +183,18 @@ def cut_records(path: str, data: memoryview, out: _Batcher, strict: bool) -> Ite
             pos = body + captured
             if len(out) >= _ROWS_PER_BATCH:
                 yield out.flush()
-    if strict and status != STATUS_OK:
+    if mode == "strict" and status != STATUS_OK:
         raise CaptureDecodeError(f"capture {path!r} is {status}")
     out.add(
         capture=path,
         link_type=link_type if link_type >= 0 else None,
         snaplen=snaplen if snaplen >= 0 else None,
         status=status,
-        packet_count=count if status in (STATUS_OK, STATUS_TRUNCATED) else 0,
+        packet_count=count if count is not None and status in (STATUS_OK, STATUS_TRUNCATED) else 0,
     )
 
 
-def _record_cutter(strict: bool):
+def _record_cutter(mode: str):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = _Batcher()
         for batch in batches:
@@ -170,7 +203,7 @@ def _record_cutter(strict: bool):
             for i in range(batch.num_rows):
                 content = contents[i]
                 data = memoryview(content.as_buffer()) if content.is_valid else memoryview(b"")
-                yield from cut_records(paths[i].as_py(), data, out, strict)
+                yield from cut_records(paths[i].as_py(), data, out, mode)
                 if len(out) >= _ROWS_PER_BATCH:
                     yield out.flush()
         if len(out):
@@ -201,12 +234,12 @@ def decode_records(files: DataFrame, mode: str = "permissive", spread: bool = Tr
     no shuffle. In ``strict``
     mode any file that is not a complete supported capture fails the job.
     """
-    if mode not in ("strict", "permissive"):
+    if mode not in DECODE_MODES:
         raise ValueError(f"unknown mode {mode!r}")
     source = files.select(F.col("path").cast("string"), F.col("content"))
     if spread:
         source = spread_files(source)
-    return source.mapInArrow(_record_cutter(mode == "strict"), RECORD_DDL)
+    return source.mapInArrow(_record_cutter(mode), RECORD_DDL)
 
 
 def packets_from_records(records: DataFrame) -> DataFrame:
