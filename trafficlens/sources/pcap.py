@@ -23,14 +23,21 @@ File statuses:
 from __future__ import annotations
 
 import struct
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.functions import packet as pk
 
+# The record cutter below is the one piece of Python that runs on
+# executors. Shipping this module's functions by value lets the executors
+# run it without the package being installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STATUS_OK = "ok"
 STATUS_TRUNCATED = "truncated"
 STATUS_EMPTY = "empty"
