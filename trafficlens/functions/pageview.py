@@ -22,13 +22,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trafficlens.functions.integers import parse_int32
+from trafficlens.functions.integers import decimal_digit_translation, parse_int32
 
 FIELD_COUNT = 6
 
 # One hour entry of the packed field: an optional hour letter, then its count.
 HOURLY_TOKEN_PATTERN = r"[A-Z]?[^A-Z]+"
 
+# The same entries, keeping only the last one of each hour letter: an entry
+# is dropped when the same letter occurs later with a count after it.
+HOURLY_LAST_TOKEN_PATTERN = r"^[^A-Z]+|([A-Z])[^A-Z]+(?!.*\1[^A-Z])"
+
+# Shape of a packed field whose every count is a sign and ASCII digits:
+# an optional leading count, then letter runs each followed by a count,
+# then optional letters without a count.
+_COUNT = r"[+-]?[0-9]+"
+HOURLY_SHAPE_PATTERN = rf"^(?:{_COUNT})?(?:[A-Z]+{_COUNT})*[A-Z]*\z"
+
 REASON_VALID = "valid"
 REASON_TOO_FEW_FIELDS = "too_few_fields"
 REASON_BAD_DAILY_TOTAL = "bad_daily_total"
@@ -42,36 +52,46 @@ def split_fields(line: Column) -> Column:
     return F.split(F.rtrim(without_cr), " ", -1)
 
 
-def hourly_entries(hourly: Column) -> Column:
+def hourly_entries(hourly: Column, pattern: str = HOURLY_TOKEN_PATTERN) -> Column:
     """Array of ``struct(hour int, views int)``, one per non-empty count, in field order.
 
     ``views`` is null where the count is not a valid 32-bit integer.
     """
-    tokens = F.regexp_extract_all(F.coalesce(hourly, F.lit("")), F.lit(HOURLY_TOKEN_PATTERN), 0)
+    return F.transform(hourly_tokens(hourly, pattern), hourly_entry)
 
-    def entry(token: Column) -> Column:
-        has_letter = F.substring(token, 1, 1).rlike("^[A-Z]$")
-        count_text = F.when(has_letter, F.substring(token, 2, 1 << 30)).otherwise(token)
-        return F.struct(
-            F.when(has_letter, F.ascii(token) - F.lit(65)).otherwise(F.lit(-1)).alias("hour"),
-            parse_int32(count_text).alias("views"),
-        )
 
-    return F.transform(tokens, entry)
+def hourly_tokens(hourly: Column, pattern: str = HOURLY_TOKEN_PATTERN) -> Column:
+    """The entries of a packed field as strings, such as ``["A1", "C3"]``."""
+    return F.regexp_extract_all(F.coalesce(hourly, F.lit("")), F.lit(pattern), 0)
 
 
-def hourly_is_valid(entries: Column) -> Column:
-    """True when every count of the packed field is a valid integer."""
-    return F.forall(entries, lambda e: e["views"].isNotNull())
+def hourly_entry(token: Column) -> Column:
+    """``struct(hour, views)`` of one entry string; ``views`` null for a bad count."""
+    has_letter = F.substring(token, 1, 1).rlike("^[A-Z]$")
+    count_text = F.when(has_letter, F.substring(token, 2, 1 << 30)).otherwise(token)
+    return F.struct(
+        F.when(has_letter, F.ascii(token) - F.lit(65)).otherwise(F.lit(-1)).alias("hour"),
+        parse_int32(count_text).alias("views"),
+    )
 
 
-def hourly_map(entries: Column) -> Column:
-    """``map<int,int>`` of hour to count, a repeated hour keeping its last count."""
-    last_of_hour = F.filter(
-        entries,
-        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries) + 1), lambda later: later["hour"] == e["hour"]),
-    )
-    return F.map_from_entries(last_of_hour)
+def hourly_is_valid(hourly: Column) -> Column:
+    """True when every count of the packed field is a valid 32-bit integer.
+
+    A field of the right shape whose counts all have at most nine digits is
+    valid without looking at single counts; only the rare field with a
+    longer count is checked count by count.
+    """
+    digits, values = decimal_digit_translation()
+    text = F.translate(F.coalesce(hourly, F.lit("")), digits, values)
+    short_counts = text.rlike(HOURLY_SHAPE_PATTERN) & ~text.rlike("[0-9]{10}")
+    per_count = F.forall(hourly_entries(hourly), lambda e: e["views"].isNotNull())
+    return F.when(short_counts, F.lit(True)).otherwise(per_count)
+
+
+def hourly_map(hourly: Column) -> Column:
+    """``map<int,int>`` of hour to count from a valid packed field, a repeated hour keeping its last count."""
+    return F.map_from_entries(hourly_entries(hourly, HOURLY_LAST_TOKEN_PATTERN))
 
 
 def reject_reason(fields: Column, daily_total: Column, hourly_ok: Column) -> Column:

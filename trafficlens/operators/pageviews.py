@@ -20,11 +20,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Every input line with its parsed fields and ``reject_reason``.
 
     Columns: file_name, line, wiki_code, article_title, page_id, tag,
-    daily_total, hourly_entries, reject_reason. Parsed fields of rejected
-    lines are not meaningful.
+    daily_total, hourly (the packed field as written), reject_reason.
+    Parsed fields of rejected lines are not meaningful.
     """
     fields = F.col("_fields")
-    entries = F.col("hourly_entries")
     return (
         lines.select("file_name", "line", pv.split_fields(F.col("line")).alias("_fields"))
         .select(
@@ -36,11 +35,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
             F.get(fields, 2).alias("page_id"),
             F.get(fields, 3).alias("tag"),
             pv.parse_int32(F.get(fields, 4)).alias("daily_total"),
-            pv.hourly_entries(F.get(fields, 5)).alias("hourly_entries"),
+            F.get(fields, 5).alias("hourly"),
         )
         .withColumn(
             "reject_reason",
-            pv.reject_reason(fields, F.col("daily_total"), pv.hourly_is_valid(entries)),
+            pv.reject_reason(fields, F.col("daily_total"), pv.hourly_is_valid(F.col("hourly"))),
         )
         .drop("_fields")
     )
@@ -69,7 +68,7 @@ def _valid_records(classified: DataFrame) -> DataFrame:
         "file_name",
         *RECORD_KEY,
         "daily_total",
-        pv.hourly_map(F.col("hourly_entries")).alias("hourly_counts"),
+        pv.hourly_map(F.col("hourly")).alias("hourly_counts"),
     )
 
 
@@ -147,6 +146,22 @@ def hourly_rows(records: DataFrame) -> DataFrame:
     )
 
 
+def valid_hourly_rows(lines: DataFrame) -> DataFrame:
+    """The rows of :func:`hourly_rows` straight from raw lines.
+
+    The packed field of each valid line is exploded into its last entry per
+    hour and each entry is read after the explode, so the expansion is
+    plain generated code with no per-row map building.
+    """
+    valid = classify_lines(lines).where(F.col("reject_reason") == F.lit(pv.REASON_VALID))
+    token = pv.hourly_tokens(F.col("hourly"), pv.HOURLY_LAST_TOKEN_PATTERN)
+    return (
+        valid.select("file_name", *RECORD_KEY, F.explode(token).alias("_token"))
+        .select("file_name", *RECORD_KEY, pv.hourly_entry(F.col("_token")).alias("_entry"))
+        .select("file_name", *RECORD_KEY, F.col("_entry.hour").alias("view_hour"), F.col("_entry.views").alias("views"))
+    )
+
+
 def wiki_daily_totals(records: DataFrame) -> DataFrame:
     """``(view_date, wiki_code, total_views, record_count)``; view_date null for undatable files."""
     return (

@@ -50,7 +50,7 @@ def pageview_file_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def pageview_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """One row per valid record and hour present in its packed hourly field."""
-    return ops.hourly_rows(_records(spark, folder))
+    return ops.valid_hourly_rows(tables.pageview_lines(spark, folder))
 
 
 def wiki_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +62,7 @@ def wiki_daily_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wiki_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.wiki_hourly_profile(ops.hourly_rows(_records(spark, folder)))
+    return ops.wiki_hourly_profile(ops.valid_hourly_rows(tables.pageview_lines(spark, folder)))
 
 
 def wiki_tag_totals(spark: SparkSession, folder: str) -> DataFrame:
