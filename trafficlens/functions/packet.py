@@ -67,9 +67,13 @@ def ipv4_value(text: Column) -> Column:
     )
 
 
-def ipv6_text(frame: Column, offset: Column) -> Column:
-    """Text form of a 16-byte IPv6 address: lower-case hex groups, longest zero run as ``::``."""
-    groups = [F.lower(F.conv(F.hex(F.substring(frame, offset + 1 + 2 * i, F.lit(2))), 16, 16)) for i in range(8)]
+def ipv6_text(address: Column) -> Column:
+    """Text form of a 16-byte IPv6 address: lower-case hex groups, longest zero run as ``::``.
+
+    The expression is large, so plans group on the raw bytes and format
+    the (far fewer) aggregated rows.
+    """
+    groups = [F.lower(F.conv(F.hex(F.substring(address, 1 + 2 * i, 2)), 16, 16)) for i in range(8)]
     padded = F.concat(F.lit(":"), F.concat_ws(":", *groups), F.lit(":"))
     compressed = padded
     for run in range(2, 9):
@@ -94,7 +98,8 @@ def decode_packets(records: DataFrame) -> DataFrame:
     link_type, snaplen, frame. Output adds ts, ether_type, l3_offset,
     src_ip, dst_ip (IPv4 dotted text), src_ip_value, dst_ip_value (32-bit),
     ip_proto, ip_header_len, ip_total_len, ip_id, more_fragments,
-    fragment_offset, src_ip6, dst_ip6, src_port, dst_port, tcp_flags and
+    fragment_offset, src_ip6_bytes, dst_ip6_bytes (16 raw bytes), src_ip6,
+    dst_ip6 (IPv6 text), src_port, dst_port, tcp_flags and
     the ARP fields arp_op, arp_sender_mac, arp_sender_ip, arp_target_ip.
     """
     frame = F.col("frame")
@@ -153,8 +158,8 @@ def decode_packets(records: DataFrame) -> DataFrame:
         F.when(ipv4 & _has(length, l3 + 6), uint(frame, l3 + 4, 2)).cast("int").alias("ip_id"),
         (F.shiftright(flags_fragment, 13).bitwiseAND(1) == 1).alias("more_fragments"),
         flags_fragment.bitwiseAND(0x1FFF).cast("int").alias("fragment_offset"),
-        F.when(ipv6 & _has(length, l3 + 24), ipv6_text(frame, l3 + 8)).alias("src_ip6"),
-        F.when(ipv6 & _has(length, l3 + 40), ipv6_text(frame, l3 + 24)).alias("dst_ip6"),
+        F.when(ipv6 & _has(length, l3 + 24), F.substring(frame, l3 + 9, F.lit(16))).alias("src_ip6_bytes"),
+        F.when(ipv6 & _has(length, l3 + 40), F.substring(frame, l3 + 25, F.lit(16))).alias("dst_ip6_bytes"),
         F.when(arp & _has(length, l3 + 8), uint(frame, l3 + 6, 2)).cast("int").alias("arp_op"),
         F.when(arp_body, mac_text(frame, l3 + 8)).alias("arp_sender_mac"),
         F.when(arp_body, dotted_quad(uint(frame, l3 + 14, 4))).alias("arp_sender_ip"),
@@ -176,6 +181,8 @@ def decode_packets(records: DataFrame) -> DataFrame:
         F.when(ports_known, uint(frame, l4, 2)).cast("int").alias("src_port"),
         F.when(ports_known, uint(frame, l4 + 2, 2)).cast("int").alias("dst_port"),
         F.when((proto == PROTO_TCP) & _has(length, l4 + 14), uint(frame, l4 + 13, 1)).cast("int").alias("tcp_flags"),
+        ipv6_text(F.col("src_ip6_bytes")).alias("src_ip6"),
+        ipv6_text(F.col("dst_ip6_bytes")).alias("dst_ip6"),
     )
 
 

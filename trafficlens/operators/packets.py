@@ -233,14 +233,15 @@ def ipv4_fragment_groups(packets: DataFrame) -> DataFrame:
 
 
 def _tcp_source(packets: DataFrame) -> DataFrame:
-    """TCP packets with captured flags: capture, ts, src (IPv4 or IPv6 text), syn_only, acked."""
+    """TCP packets with captured flags: capture, ts, src_ip (IPv4), src_ip6_bytes, syn_only, acked."""
     flags = F.col("tcp_flags")
     syn = flags.bitwiseAND(pk.TCP_SYN) != 0
     ack = flags.bitwiseAND(pk.TCP_ACK) != 0
     return packets.where((F.col("ip_proto") == pk.PROTO_TCP) & flags.isNotNull()).select(
         "capture",
         "ts",
-        F.coalesce("src_ip", "src_ip6").alias("src_ip"),
+        "src_ip",
+        "src_ip6_bytes",
         (syn & ~ack).alias("syn_only"),
         ack.alias("acked"),
     )
@@ -250,12 +251,12 @@ def syn_scan_report(packets: DataFrame, min_syn: int = 100) -> DataFrame:
     """Per (capture, source) with at least ``min_syn`` SYN-without-ACK packets: counts and ratio."""
     return (
         _tcp_source(packets)
-        .groupBy("capture", "src_ip")
+        .groupBy("capture", "src_ip", "src_ip6_bytes")
         .agg(F.count_if("syn_only").alias("syn_only"), F.count_if("acked").alias("acked"))
         .where(F.col("syn_only") >= min_syn)
         .select(
             "capture",
-            "src_ip",
+            F.coalesce("src_ip", pk.ipv6_text(F.col("src_ip6_bytes"))).alias("src_ip"),
             "syn_only",
             "acked",
             (F.col("syn_only") / (F.col("acked") + 1)).cast("double").alias("ratio"),
@@ -267,8 +268,14 @@ def syn_minute_counts(packets: DataFrame) -> DataFrame:
     """``(window_start, src_ip, syn_only, acked)`` per UTC minute and TCP source, over all captures."""
     return (
         _tcp_source(packets)
-        .groupBy(F.date_trunc("minute", "ts").alias("window_start"), "src_ip")
+        .groupBy(F.date_trunc("minute", "ts").alias("window_start"), "src_ip", "src_ip6_bytes")
         .agg(F.count_if("syn_only").alias("syn_only"), F.count_if("acked").alias("acked"))
+        .select(
+            "window_start",
+            F.coalesce("src_ip", pk.ipv6_text(F.col("src_ip6_bytes"))).alias("src_ip"),
+            "syn_only",
+            "acked",
+        )
     )
 
 
