@@ -186,3 +186,44 @@ def invalid_ip_mentions(spark: SparkSession, folder: str) -> DataFrame:
 
 def capture_dump_summary(spark: SparkSession, folder: str) -> DataFrame:
     return mn.dump_summary(_dumps(spark, folder))
+
+
+# Reference SQL (DuckDB dialect) over a view named ``capture_dumps``, a
+# restatement of the text queries that tests compare with the Spark plans.
+
+_TEXT_PAIRS_SQL = r"""
+WITH addresses AS (
+  SELECT DISTINCT capture, unnest(regexp_extract_all(text, '\b(?:\d{1,3}\.){3}\d{1,3}\b')) AS ip FROM capture_dumps
+), protocols AS (
+  SELECT DISTINCT capture, unnest(regexp_extract_all(text, 'TCP|UDP|ICMP|QUIC')) AS protocol FROM capture_dumps
+), pairs AS (
+  SELECT a.capture, a.ip, p.protocol FROM addresses a JOIN protocols p ON a.capture = p.capture
+)"""
+
+DISTINCT_IP_COUNT_SQL = _TEXT_PAIRS_SQL + """
+SELECT count(DISTINCT ip) AS ip_count FROM pairs"""
+
+DISTINCT_IPS_SQL = _TEXT_PAIRS_SQL + """
+SELECT DISTINCT ip FROM pairs"""
+
+PROTOCOL_PAIR_COUNTS_SQL = _TEXT_PAIRS_SQL + """
+SELECT protocol, count(*) AS pair_count FROM pairs GROUP BY protocol"""
+
+IP_PROTOCOL_PAIRS_SQL = _TEXT_PAIRS_SQL + """
+SELECT capture, ip, protocol FROM pairs"""
+
+PROTOCOL_MENTIONS_SQL = """
+WITH lines AS (SELECT DISTINCT capture, line_no, text FROM capture_dumps)
+SELECT capture, protocol, count(*) AS mention_count
+FROM (SELECT capture, unnest(regexp_extract_all(text, 'TCP|UDP|ICMP|QUIC')) AS protocol FROM lines)
+GROUP BY capture, protocol"""
+
+CAPTURE_DUMP_SUMMARY_SQL = """
+WITH per_line AS (
+  SELECT capture, line_no, count(*) AS copies, max(CASE WHEN contains(text, '[|') THEN 1 ELSE 0 END) AS truncated
+  FROM capture_dumps GROUP BY capture, line_no
+)
+SELECT capture, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS lines,
+       CAST(sum(copies) - count(*) AS BIGINT) AS repeated_rows,
+       max(line_no) AS max_line_no, CAST(sum(truncated) AS BIGINT) AS truncated_lines
+FROM per_line GROUP BY capture"""

@@ -9,6 +9,7 @@ strict mode, quarantines and stored outputs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from trafficlens.functions.integers import decimal_digit_translation
 from trafficlens.operators import mentions
 from trafficlens.operators import pageviews as ops
 from trafficlens.sources import tables
@@ -109,3 +110,68 @@ def document_ip_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Dotted quads in the free-text ``documents`` table, per document and match text."""
     return mentions.document_ip_mentions(tables.documents(spark, folder))
 
+
+
+# Reference SQL (DuckDB dialect) over a view named ``pageview_lines``. It
+# restates the parsing rules independently of the Spark expressions above,
+# so that tests can compare the two. The non-ASCII decimal digits come from
+# the Unicode database, as in the Spark parser.
+
+
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _int32_sql(text: str) -> str:
+    """DuckDB expression: ``text`` read as a strict 32-bit integer, else null."""
+    digits, values = decimal_digit_translation()
+    ascii_text = f"translate({text}, {_sql_literal(digits)}, {_sql_literal(values)})"
+    return f"CASE WHEN regexp_full_match({ascii_text}, '[+-]?[0-9]+') THEN TRY_CAST({ascii_text} AS INTEGER) END"
+
+
+_HOURLY_COUNT_SQL = _int32_sql("regexp_replace(tok, '^[A-Z]', '')")
+_HOURLY_OK_SQL = (
+    "coalesce(list_bool_and(list_transform(regexp_extract_all(coalesce(f[6], ''), '[A-Z]?[^A-Z]+'), "
+    f"lambda tok: ({_HOURLY_COUNT_SQL}) IS NOT NULL)), true)"
+)
+
+_FILE_DATE_SQL = (
+    "CASE WHEN length(file_name) >= 18 THEN try(make_date("
+    f"{_int32_sql('substr(file_name, 11, 4)')}, "
+    f"{_int32_sql('substr(file_name, 15, 2)')}, "
+    f"{_int32_sql('substr(file_name, 17, 2)')})) END"
+)
+
+VALID_RECORDS_SQL = f"""
+WITH split AS (
+  SELECT file_name, string_split(rtrim(regexp_replace(line, '\\r$', ''), ' '), ' ') AS f
+  FROM pageview_lines
+), typed AS (
+  SELECT file_name, f[1] AS wiki_code, f[2] AS article_title, f[3] AS page_id, f[4] AS tag,
+         {_int32_sql('f[5]')} AS daily_total, {_HOURLY_OK_SQL} AS hourly_ok
+  FROM split WHERE len(f) >= 6
+), valid AS (
+  SELECT file_name, wiki_code, article_title, page_id, tag, daily_total, {_FILE_DATE_SQL} AS view_date
+  FROM typed WHERE daily_total IS NOT NULL AND hourly_ok
+)"""
+
+WIKI_TOTALS_SQL = VALID_RECORDS_SQL + """
+SELECT wiki_code, CAST(sum(daily_total) AS BIGINT) AS total_views FROM valid GROUP BY wiki_code"""
+
+WIKI_TAG_TOTALS_SQL = VALID_RECORDS_SQL + """
+SELECT wiki_code, tag, CAST(sum(daily_total) AS BIGINT) AS total_views, count(*) AS record_count
+FROM valid GROUP BY wiki_code, tag"""
+
+WIKI_DAILY_TOTALS_SQL = VALID_RECORDS_SQL + """
+SELECT view_date, wiki_code, CAST(sum(daily_total) AS BIGINT) AS total_views, count(*) AS record_count
+FROM valid GROUP BY view_date, wiki_code"""
+
+WIKI_VIEWS_PROJECT_SQL = VALID_RECORDS_SQL + """
+SELECT wiki_code, daily_total FROM valid"""
+
+PAGEVIEW_FILE_DATES_SQL = f"""
+SELECT file_name, {_FILE_DATE_SQL} AS view_date, count(*) AS line_count
+FROM pageview_lines GROUP BY file_name"""
+
+PAGEVIEW_DUPLICATE_LINES_SQL = """
+SELECT file_name, line, count(*) AS copies FROM pageview_lines GROUP BY file_name, line HAVING count(*) >= 2"""
