@@ -169,12 +169,15 @@ def decode_packets(records: DataFrame) -> DataFrame:
     # Transport header: after the IPv4 options of a first (or only)
     # fragment, or right after the fixed IPv6 header.
     proto = F.col("ip_proto")
-    l4 = (
+    with_l4 = with_l3.select(
+        "*",
         F.when(ipv4 & (F.col("fragment_offset") == 0) & (F.col("ip_header_len") >= 20), l3 + F.col("ip_header_len"))
         .when(ipv6, l3 + 40)
+        .alias("l4_offset"),
     )
+    l4 = F.col("l4_offset")
     ports_known = proto.isin(PROTO_TCP, PROTO_UDP) & _has(length, l4 + 4)
-    return with_l3.select(
+    return with_l4.select(
         "*",
         F.when(F.col("src_ip_value").isNotNull(), dotted_quad(F.col("src_ip_value"))).alias("src_ip"),
         F.when(F.col("dst_ip_value").isNotNull(), dotted_quad(F.col("dst_ip_value"))).alias("dst_ip"),
