@@ -300,4 +300,5 @@ def list_capture_paths(spark, glob: str, mode: str = "permissive") -> DataFrame:
 
 def read_capture_files(spark, glob: str) -> DataFrame:
     """``(path, modification_time, length, content)`` of the files matching ``glob``."""
-    return spark.read.format("binaryFile").load(glob).select("path", "modification_time", "length", "content")
+    files = spark.read.format("binaryFile").load(glob)
+    return files.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
