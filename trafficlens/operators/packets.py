@@ -40,28 +40,28 @@ def protocol_packet_counts(packets: DataFrame) -> DataFrame:
 
 
 def _address_roles(packets: DataFrame) -> DataFrame:
-    """One row per (IPv4 packet, distinct address in it) with its sent/received roles."""
-    ipv4 = packets.where((F.col("ether_type") == pk.ETHERTYPE_IPV4) & F.col("src_ip").isNotNull())
+    """One row per (IPv4 packet, distinct address in it) with its sent/received roles.
+
+    Addresses are carried as 32-bit values, a smaller shuffle key than
+    their text; callers format the aggregated rows.
+    """
+    ipv4 = packets.where((F.col("ether_type") == pk.ETHERTYPE_IPV4) & F.col("src_ip_value").isNotNull())
     return ipv4.select(
-        F.explode(F.array_distinct(F.array("src_ip", "dst_ip"))).alias("ip"),
-        "src_ip",
-        "dst_ip",
+        F.explode(F.array_distinct(F.array("src_ip_value", "dst_ip_value"))).alias("ip_value"),
+        "src_ip_value",
+        "dst_ip_value",
         "original_len",
     ).select(
-        "ip",
-        (F.col("ip") == F.col("src_ip")).alias("is_src"),
-        (F.col("ip") == F.col("dst_ip")).alias("is_dst"),
+        "ip_value",
+        (F.col("ip_value") == F.col("src_ip_value")).alias("is_src"),
+        (F.col("ip_value") == F.col("dst_ip_value")).alias("is_dst"),
         F.col("original_len").cast("bigint").alias("original_len"),
     )
 
 
-def address_activity(packets: DataFrame) -> DataFrame:
-    """``(ip, packets, sent, received, bytes_sent)`` per IPv4 address.
-
-    ``packets`` counts a packet once even when the address is both its
-    source and destination.
-    """
-    return _address_roles(packets).groupBy("ip").agg(
+def _address_counts(packets: DataFrame) -> DataFrame:
+    """``(ip_value, packets, sent, received, bytes_sent)`` per IPv4 address value."""
+    return _address_roles(packets).groupBy("ip_value").agg(
         F.count(F.lit(1)).alias("packets"),
         F.count_if("is_src").alias("sent"),
         F.count_if("is_dst").alias("received"),
@@ -71,17 +71,25 @@ def address_activity(packets: DataFrame) -> DataFrame:
     )
 
 
+def address_activity(packets: DataFrame) -> DataFrame:
+    """``(ip, packets, sent, received, bytes_sent)`` per IPv4 address.
+
+    ``packets`` counts a packet once even when the address is both its
+    source and destination.
+    """
+    return _address_counts(packets).select(
+        pk.dotted_quad(F.col("ip_value")).alias("ip"), "packets", "sent", "received", "bytes_sent"
+    )
+
+
 def top_talkers(packets: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` addresses in most packets, ranked 1..k, ties by 32-bit address value."""
-    top = (
-        address_activity(packets)
-        .withColumn("_value", pk.ipv4_value(F.col("ip")))
-        .orderBy(F.desc("packets"), F.asc("_value"))
-        .limit(k)
-    )
+    top = _address_counts(packets).orderBy(F.desc("packets"), F.asc("ip_value")).limit(k)
     # At most k rows reach this window, so one partition is enough.
-    rank = F.row_number().over(Window.orderBy(F.desc("packets"), F.asc("_value")))
-    return top.select(rank.alias("rank"), "ip", "packets", "sent", "received", "bytes_sent")
+    rank = F.row_number().over(Window.orderBy(F.desc("packets"), F.asc("ip_value")))
+    return top.select(
+        rank.alias("rank"), pk.dotted_quad(F.col("ip_value")).alias("ip"), "packets", "sent", "received", "bytes_sent"
+    )
 
 
 def approx_top_talkers(packets: DataFrame, share: float = 0.01) -> DataFrame:
@@ -93,26 +101,29 @@ def approx_top_talkers(packets: DataFrame, share: float = 0.01) -> DataFrame:
     """
     ipv4 = packets.where((F.col("ether_type") == pk.ETHERTYPE_IPV4) & F.col("src_ip").isNotNull())
     total = ipv4.agg(F.count(F.lit(1))).scalar()
-    counts = _address_roles(packets).groupBy("ip").agg(F.count(F.lit(1)).alias("packets"))
+    counts = _address_roles(packets).groupBy("ip_value").agg(F.count(F.lit(1)).alias("packets"))
     return counts.where(F.col("packets") >= F.lit(share) * total).select(
-        "ip", F.col("packets").cast("double").alias("packets_estimate")
+        pk.dotted_quad(F.col("ip_value")).alias("ip"), F.col("packets").cast("double").alias("packets_estimate")
     )
 
 
 def host_conversations(packets: DataFrame) -> DataFrame:
-    """Traffic per unordered IPv4 host pair and protocol, both directions together."""
-    ipv4 = packets.where((F.col("ether_type") == pk.ETHERTYPE_IPV4) & F.col("src_ip").isNotNull())
-    src_first = F.col("src_ip_value") <= F.col("dst_ip_value")
+    """Traffic per unordered IPv4 host pair and protocol, both directions together.
+
+    Pairs are grouped on their 32-bit values and formatted afterwards.
+    """
+    ipv4 = packets.where((F.col("ether_type") == pk.ETHERTYPE_IPV4) & F.col("src_ip_value").isNotNull())
+    src, dst = F.col("src_ip_value"), F.col("dst_ip_value")
     return (
         ipv4.select(
-            F.when(src_first, F.col("src_ip")).otherwise(F.col("dst_ip")).alias("ip_a"),
-            F.when(src_first, F.col("dst_ip")).otherwise(F.col("src_ip")).alias("ip_b"),
+            F.least(src, dst).alias("a_value"),
+            F.greatest(src, dst).alias("b_value"),
             "ip_proto",
-            (F.col("src_ip_value") < F.col("dst_ip_value")).alias("_a_to_b"),
+            (src < dst).alias("_a_to_b"),
             F.col("original_len").cast("bigint").alias("original_len"),
             "ts",
         )
-        .groupBy("ip_a", "ip_b", "ip_proto")
+        .groupBy("a_value", "b_value", "ip_proto")
         .agg(
             F.count(F.lit(1)).alias("packets"),
             F.count_if("_a_to_b").alias("a_to_b"),
@@ -120,6 +131,16 @@ def host_conversations(packets: DataFrame) -> DataFrame:
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
         )
+        .select(
+            pk.dotted_quad(F.col("a_value")).alias("ip_a"),
+            pk.dotted_quad(F.col("b_value")).alias("ip_b"),
+            "ip_proto",
+            "packets",
+            "a_to_b",
+            "bytes",
+            "first_ts",
+            "last_ts",
+        )
     )
 
 
