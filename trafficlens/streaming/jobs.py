@@ -26,7 +26,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType, IntegerType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from trafficlens.operators import mentions as mn
 from trafficlens.operators import packets as pkt
@@ -40,6 +40,7 @@ WIKI_TOTALS_SCHEMA = StructType([StructField("wiki_code", StringType()), StructF
 
 HOURLY_STATE_SCHEMA = StructType(
     [
+        StructField("day", DateType()),
         StructField("hour", TimestampType()),
         StructField("ip_proto", IntegerType()),
         StructField("capture", StringType()),
@@ -50,6 +51,7 @@ HOURLY_STATE_SCHEMA = StructType(
 
 SYN_STATE_SCHEMA = StructType(
     [
+        StructField("day", DateType()),
         StructField("window_start", TimestampType()),
         StructField("src_ip", StringType()),
         StructField("syn_only", LongType()),
@@ -71,7 +73,9 @@ def file_stream(spark: SparkSession, landing: str, ddl: str, files_per_batch: in
 
 def capture_file_stream(spark: SparkSession, landing_glob: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw capture files arriving under ``landing_glob``, one row per file with its bytes."""
-    reader = spark.readStream.format("binaryFile")
+    reader = spark.readStream.format("binaryFile").schema(
+        "path string, modificationTime timestamp, length bigint, content binary"
+    )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(landing_glob).select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
@@ -117,6 +121,27 @@ def fold_into_state(
     stored.write_version(merged, table_dir, batch_id + 1)
 
 
+def fold_into_day_state(
+    partial: DataFrame, table_dir: str, batch_id: int, schema: StructType, keys: list[str], sums: list[str]
+) -> None:
+    """Like :func:`fold_into_state` for a state table with a ``day`` column.
+
+    Only the days present in the batch are read, merged and written, so a
+    micro-batch costs what its own days hold, not the whole history.
+    """
+    spark = partial.sparkSession
+    partial = partial.select(*schema.fieldNames())
+    touched = partial.select("day").distinct()
+    previous = stored.read_days(spark, table_dir, schema, at_most=batch_id).join(touched, "day", "left_semi")
+    merged = (
+        previous.unionByName(partial)
+        .groupBy(*keys)
+        .agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
+        .select(*schema.fieldNames())
+    )
+    stored.write_days(merged, table_dir, batch_id + 1)
+
+
 def _start(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, once: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
@@ -201,8 +226,9 @@ def start_hourly_protocol_stream(files: DataFrame, work: str, once: bool = False
         partial = packets.groupBy(F.date_trunc("hour", "ts").alias("hour"), "ip_proto", "capture").agg(
             F.count(F.lit(1)).alias("packets"), F.sum(F.col("original_len").cast("bigint")).alias("bytes")
         )
-        keys = ["hour", "ip_proto", "capture"]
-        fold_into_state(partial, f"{work}/hourly", batch_id, HOURLY_STATE_SCHEMA, keys, ["packets", "bytes"])
+        partial = partial.withColumn("day", F.to_date("hour"))
+        keys = ["day", "hour", "ip_proto", "capture"]
+        fold_into_day_state(partial, f"{work}/hourly", batch_id, HOURLY_STATE_SCHEMA, keys, ["packets", "bytes"])
         records.unpersist()
 
     return _start(files, handle, f"{work}/checkpoint", once)
@@ -210,7 +236,7 @@ def start_hourly_protocol_stream(files: DataFrame, work: str, once: bool = False
 
 def read_hourly_protocol(spark: SparkSession, work: str) -> DataFrame:
     """``(hour, ip_proto, packets, bytes, captures)`` from the current state."""
-    state = stored.read_current(spark, f"{work}/hourly", HOURLY_STATE_SCHEMA)
+    state = stored.read_days(spark, f"{work}/hourly", HOURLY_STATE_SCHEMA)
     return state.groupBy("hour", "ip_proto").agg(
         F.sum("packets").cast("bigint").alias("packets"),
         F.sum("bytes").cast("bigint").alias("bytes"),
@@ -222,22 +248,26 @@ def read_hourly_protocol(spark: SparkSession, work: str) -> DataFrame:
 
 
 def start_syn_alert_stream(files: DataFrame, work: str, min_syn: int = 100, once: bool = False) -> StreamingQuery:
-    """Keeps per-minute SYN counts in ``{work}/syn`` and the alerting rows in ``{work}/alerts``."""
+    """Keeps per-minute SYN counts in ``{work}/syn``, partitioned by day.
+
+    The alerts are the state rows at or above ``min_syn``
+    (:func:`read_syn_alerts`); a batch rewrites only the days its packets
+    fall on.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         packets = pcap.packets_from_records(pcap.decode_records(batch, "permissive"))
-        fold_into_state(
-            pkt.syn_minute_counts(packets), f"{work}/syn", batch_id, SYN_STATE_SCHEMA,
-            ["window_start", "src_ip"], ["syn_only", "acked"],
-        )
-        state = stored.read_version(batch.sparkSession, f"{work}/syn", batch_id + 1, SYN_STATE_SCHEMA)
-        stored.write_version(state.where(F.col("syn_only") >= min_syn), f"{work}/alerts", batch_id + 1)
+        partial = pkt.syn_minute_counts(packets).withColumn("day", F.to_date("window_start"))
+        keys = ["day", "window_start", "src_ip"]
+        fold_into_day_state(partial, f"{work}/syn", batch_id, SYN_STATE_SCHEMA, keys, ["syn_only", "acked"])
 
     return _start(files, handle, f"{work}/checkpoint", once)
 
 
-def read_syn_alerts(spark: SparkSession, work: str) -> DataFrame:
-    return stored.read_current(spark, f"{work}/alerts", SYN_STATE_SCHEMA)
+def read_syn_alerts(spark: SparkSession, work: str, min_syn: int = 100) -> DataFrame:
+    """``(window_start, src_ip, syn_only, acked)`` of every minute and source at or above ``min_syn``."""
+    state = stored.read_days(spark, f"{work}/syn", SYN_STATE_SCHEMA)
+    return state.where(F.col("syn_only") >= min_syn).select("window_start", "src_ip", "syn_only", "acked")
 
 
 # Capture report over decoded text.
