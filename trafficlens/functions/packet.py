@@ -109,10 +109,13 @@ def decode_packets(records: DataFrame) -> DataFrame:
     def is_vlan(offset: int) -> Column:
         return _has(length, offset + 2) & uint(frame, offset, 2).isin(*VLAN_ETHERTYPES)
 
-    tag1 = is_vlan(12)
-    tag2 = tag1 & is_vlan(16)
-    tag3 = tag2 & is_vlan(20)
-    tags = tag1.cast("int") + tag2.cast("int") + tag3.cast("int")
+    # Stacked 802.1Q/802.1ad tags before the Ethernet type, counted once
+    # per row in its own column so that the offsets below refer to it.
+    tag_count = (
+        F.when(~is_vlan(12), F.lit(0)).when(~is_vlan(16), F.lit(1)).when(~is_vlan(20), F.lit(2)).otherwise(F.lit(3))
+    )
+    records = records.select("*", F.when(link == LINK_ETHERNET, tag_count).otherwise(F.lit(0)).alias("_vlan_tags"))
+    tags = F.col("_vlan_tags")
     eth_type_at = F.lit(12) + tags * 4
     ethernet_type = F.when(_has(length, eth_type_at + 2), uint(frame, eth_type_at, 2))
     version = F.shiftright(uint(frame, 0, 1), 4)
@@ -186,7 +189,7 @@ def decode_packets(records: DataFrame) -> DataFrame:
         F.when((proto == PROTO_TCP) & _has(length, l4 + 14), uint(frame, l4 + 13, 1)).cast("int").alias("tcp_flags"),
         ipv6_text(F.col("src_ip6_bytes")).alias("src_ip6"),
         ipv6_text(F.col("dst_ip6_bytes")).alias("dst_ip6"),
-    )
+    ).drop("_vlan_tags")
 
 
 PACKET_COLUMNS = (
