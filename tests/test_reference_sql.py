@@ -19,6 +19,11 @@ CASES = [
     (pq.wiki_views_project, pq.WIKI_VIEWS_PROJECT_SQL),
     (pq.pageview_file_dates, pq.PAGEVIEW_FILE_DATES_SQL),
     (pq.pageview_duplicate_lines, pq.PAGEVIEW_DUPLICATE_LINES_SQL),
+    (pq.top_articles_per_wiki, pq.TOP_ARTICLES_PER_WIKI_SQL),
+    (pq.hourly_total_mismatch, pq.HOURLY_TOTAL_MISMATCH_SQL),
+    (pq.wiki_hourly_profile, pq.WIKI_HOURLY_PROFILE_SQL),
+    (pq.file_validation_report, pq.FILE_VALIDATION_REPORT_SQL),
+    (pq.article_daily_views, pq.ARTICLE_DAILY_VIEWS_SQL),
     (cq.distinct_ip_count, cq.DISTINCT_IP_COUNT_SQL),
     (cq.distinct_ips, cq.DISTINCT_IPS_SQL),
     (cq.protocol_pair_counts, cq.PROTOCOL_PAIR_COUNTS_SQL),

@@ -142,17 +142,31 @@ _FILE_DATE_SQL = (
     f"{_int32_sql('substr(file_name, 17, 2)')})) END"
 )
 
-VALID_RECORDS_SQL = f"""
+_TOKENS_SQL = "regexp_extract_all(coalesce(f[6], ''), '[A-Z]?[^A-Z]+')"
+_HOURS_SQL = f"list_transform({_TOKENS_SQL}, lambda tok: CASE WHEN regexp_matches(tok, '^[A-Z]') THEN ascii(tok) - 65 ELSE -1 END)"
+_COUNTS_SQL = f"list_transform({_TOKENS_SQL}, lambda tok: {_HOURLY_COUNT_SQL})"
+
+CLASSIFIED_LINES_SQL = f"""
 WITH split AS (
   SELECT file_name, string_split(rtrim(regexp_replace(line, '\\r$', ''), ' '), ' ') AS f
   FROM pageview_lines
 ), typed AS (
   SELECT file_name, f[1] AS wiki_code, f[2] AS article_title, f[3] AS page_id, f[4] AS tag,
-         {_int32_sql('f[5]')} AS daily_total, {_HOURLY_OK_SQL} AS hourly_ok
-  FROM split WHERE len(f) >= 6
-), valid AS (
-  SELECT file_name, wiki_code, article_title, page_id, tag, daily_total, {_FILE_DATE_SQL} AS view_date
-  FROM typed WHERE daily_total IS NOT NULL AND hourly_ok
+         CASE WHEN len(f) >= 6 THEN {_int32_sql('f[5]')} END AS daily_total,
+         {_HOURLY_OK_SQL} AS hourly_ok, {_HOURS_SQL} AS hours, {_COUNTS_SQL} AS counts,
+         CASE WHEN len(f) < 6 THEN 'too_few_fields' WHEN {_int32_sql('f[5]')} IS NULL THEN 'bad_daily_total'
+              WHEN NOT {_HOURLY_OK_SQL} THEN 'bad_hourly' ELSE 'valid' END AS reason,
+         {_FILE_DATE_SQL} AS view_date
+  FROM split
+)"""
+
+# Valid records; ``hours`` and ``counts`` list the hourly entries in field
+# order, and an entry counts only when no later entry has the same hour.
+VALID_RECORDS_SQL = CLASSIFIED_LINES_SQL + """, valid AS (
+  SELECT file_name, wiki_code, article_title, page_id, tag, daily_total, view_date, hours, counts,
+         list_transform(range(1, len(hours) + 1),
+                        lambda i: NOT list_contains(hours[i + 1:], hours[i])) AS last_of_hour
+  FROM typed WHERE reason = 'valid'
 )"""
 
 WIKI_TOTALS_SQL = VALID_RECORDS_SQL + """
@@ -175,3 +189,42 @@ FROM pageview_lines GROUP BY file_name"""
 
 PAGEVIEW_DUPLICATE_LINES_SQL = """
 SELECT file_name, line, count(*) AS copies FROM pageview_lines GROUP BY file_name, line HAVING count(*) >= 2"""
+
+TOP_ARTICLES_PER_WIKI_SQL = VALID_RECORDS_SQL + """, views AS (
+  SELECT wiki_code, article_title, CAST(sum(daily_total) AS BIGINT) AS views FROM valid GROUP BY wiki_code, article_title
+)
+SELECT wiki_code, CAST(rank AS INTEGER) AS rank, article_title, views FROM (
+  SELECT *, row_number() OVER (PARTITION BY wiki_code ORDER BY views DESC, article_title) AS rank FROM views
+) WHERE rank <= 10"""
+
+HOURLY_TOTAL_MISMATCH_SQL = VALID_RECORDS_SQL + """, sums AS (
+  SELECT wiki_code, daily_total,
+         coalesce(list_sum(list_transform(range(1, len(hours) + 1),
+                                          lambda i: CASE WHEN last_of_hour[i] THEN CAST(counts[i] AS BIGINT) ELSE 0 END)), 0)
+           AS hourly_sum
+  FROM valid
+)
+SELECT wiki_code, count(*) AS record_count, count(*) FILTER (WHERE daily_total <> hourly_sum) AS mismatch_count,
+       CAST(sum(daily_total - hourly_sum) AS BIGINT) AS net_difference
+FROM sums GROUP BY wiki_code"""
+
+WIKI_HOURLY_PROFILE_SQL = VALID_RECORDS_SQL + """, entries AS (
+  SELECT wiki_code, hours[i] AS view_hour, counts[i] AS views
+  FROM (SELECT wiki_code, hours, counts, last_of_hour, unnest(range(1, len(hours) + 1)) AS i FROM valid)
+  WHERE last_of_hour[i]
+)
+SELECT wiki_code, CAST(view_hour AS INTEGER) AS view_hour, CAST(sum(views) AS BIGINT) AS views, count(*) AS record_count
+FROM entries GROUP BY wiki_code, view_hour"""
+
+FILE_VALIDATION_REPORT_SQL = CLASSIFIED_LINES_SQL + """
+SELECT file_name, any_value(view_date) AS view_date, count(*) AS lines,
+       count(*) FILTER (WHERE reason = 'valid') AS valid,
+       count(*) FILTER (WHERE reason = 'too_few_fields') AS too_few_fields,
+       count(*) FILTER (WHERE reason = 'bad_daily_total') AS bad_daily_total,
+       count(*) FILTER (WHERE reason = 'bad_hourly') AS bad_hourly
+FROM typed GROUP BY file_name"""
+
+ARTICLE_DAILY_VIEWS_SQL = VALID_RECORDS_SQL + """
+SELECT wiki_code, article_title, view_date, CAST(sum(daily_total) AS BIGINT) AS views,
+       CAST(count(DISTINCT tag) AS INTEGER) AS tag_count
+FROM valid WHERE view_date IS NOT NULL GROUP BY wiki_code, article_title, view_date"""
