@@ -24,6 +24,10 @@ CASES = [
     (pq.wiki_hourly_profile, pq.WIKI_HOURLY_PROFILE_SQL),
     (pq.file_validation_report, pq.FILE_VALIDATION_REPORT_SQL),
     (pq.article_daily_views, pq.ARTICLE_DAILY_VIEWS_SQL),
+    (pq.pageview_validate, pq.PAGEVIEW_VALIDATE_SQL),
+    (pq.wiki_daily_ranking, pq.WIKI_DAILY_RANKING_SQL),
+    (cq.ip_mentions, cq.IP_MENTIONS_SQL),
+    (cq.invalid_ip_mentions, cq.INVALID_IP_MENTIONS_SQL),
     (cq.distinct_ip_count, cq.DISTINCT_IP_COUNT_SQL),
     (cq.distinct_ips, cq.DISTINCT_IPS_SQL),
     (cq.protocol_pair_counts, cq.PROTOCOL_PAIR_COUNTS_SQL),

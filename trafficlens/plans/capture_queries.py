@@ -227,3 +227,21 @@ SELECT capture, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS lines,
        CAST(sum(copies) - count(*) AS BIGINT) AS repeated_rows,
        max(line_no) AS max_line_no, CAST(sum(truncated) AS BIGINT) AS truncated_lines
 FROM per_line GROUP BY capture"""
+
+_LINE_MATCHES_SQL = r"""
+WITH lines AS (SELECT DISTINCT capture, line_no, text FROM capture_dumps),
+matches AS (
+  SELECT capture, line_no, regexp_extract_all(text, '\b(?:\d{1,3}\.){3}\d{1,3}\b') AS ips FROM lines
+), mentions AS (
+  SELECT capture, line_no, CAST(generate_subscripts(ips, 1) AS INTEGER) AS match_no, unnest(ips) AS ip FROM matches
+)"""
+
+IP_MENTIONS_SQL = _LINE_MATCHES_SQL + """
+SELECT capture, line_no, match_no, ip FROM mentions"""
+
+INVALID_IP_MENTIONS_SQL = _LINE_MATCHES_SQL + r"""
+SELECT capture, count(*) AS mentions, count(DISTINCT ip) AS distinct_mentions,
+       count(*) FILTER (WHERE NOT regexp_full_match(ip,
+         '(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])(\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])){3}'))
+         AS invalid
+FROM mentions GROUP BY capture"""

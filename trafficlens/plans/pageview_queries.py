@@ -228,3 +228,14 @@ ARTICLE_DAILY_VIEWS_SQL = VALID_RECORDS_SQL + """
 SELECT wiki_code, article_title, view_date, CAST(sum(daily_total) AS BIGINT) AS views,
        CAST(count(DISTINCT tag) AS INTEGER) AS tag_count
 FROM valid WHERE view_date IS NOT NULL GROUP BY wiki_code, article_title, view_date"""
+
+PAGEVIEW_VALIDATE_SQL = CLASSIFIED_LINES_SQL + """
+SELECT reason AS reject_reason, count(*) AS line_count FROM typed GROUP BY reason"""
+
+WIKI_DAILY_RANKING_SQL = VALID_RECORDS_SQL + """, daily AS (
+  SELECT view_date, wiki_code, CAST(sum(daily_total) AS BIGINT) AS total_views
+  FROM valid WHERE view_date IS NOT NULL GROUP BY view_date, wiki_code
+)
+SELECT view_date, CAST(row_number() OVER (PARTITION BY view_date ORDER BY total_views DESC, wiki_code) AS INTEGER) AS rank,
+       wiki_code, total_views, total_views / sum(total_views) OVER (PARTITION BY view_date) AS share
+FROM daily"""
