@@ -26,6 +26,9 @@ CASES = [
     (pq.article_daily_views, pq.ARTICLE_DAILY_VIEWS_SQL),
     (pq.pageview_validate, pq.PAGEVIEW_VALIDATE_SQL),
     (pq.wiki_daily_ranking, pq.WIKI_DAILY_RANKING_SQL),
+    (pq.pageview_hourly, pq.PAGEVIEW_HOURLY_SQL),
+    (pq.redelivered_file_check, pq.REDELIVERED_FILE_CHECK_SQL),
+    (pq.wiki_code_variants, pq.WIKI_CODE_VARIANTS_SQL),
     (cq.ip_mentions, cq.IP_MENTIONS_SQL),
     (cq.invalid_ip_mentions, cq.INVALID_IP_MENTIONS_SQL),
     (cq.distinct_ip_count, cq.DISTINCT_IP_COUNT_SQL),
@@ -34,6 +37,7 @@ CASES = [
     (cq.ip_protocol_pairs, cq.IP_PROTOCOL_PAIRS_SQL),
     (cq.protocol_mentions, cq.PROTOCOL_MENTIONS_SQL),
     (cq.capture_dump_summary, cq.CAPTURE_DUMP_SUMMARY_SQL),
+    (cq.protocol_ranking, cq.PROTOCOL_RANKING_SQL),
 ]
 
 

@@ -245,3 +245,7 @@ SELECT capture, count(*) AS mentions, count(DISTINCT ip) AS distinct_mentions,
          '(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])(\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])){3}'))
          AS invalid
 FROM mentions GROUP BY capture"""
+
+PROTOCOL_RANKING_SQL = _TEXT_PAIRS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, protocol) AS INTEGER) AS position, protocol, count(*) AS pair_count
+FROM pairs GROUP BY protocol"""

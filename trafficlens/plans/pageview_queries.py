@@ -239,3 +239,30 @@ WIKI_DAILY_RANKING_SQL = VALID_RECORDS_SQL + """, daily AS (
 SELECT view_date, CAST(row_number() OVER (PARTITION BY view_date ORDER BY total_views DESC, wiki_code) AS INTEGER) AS rank,
        wiki_code, total_views, total_views / sum(total_views) OVER (PARTITION BY view_date) AS share
 FROM daily"""
+
+PAGEVIEW_HOURLY_SQL = VALID_RECORDS_SQL + """
+SELECT file_name, wiki_code, article_title, page_id, tag, CAST(hours[i] AS INTEGER) AS view_hour, counts[i] AS views
+FROM (SELECT *, unnest(range(1, len(hours) + 1)) AS i FROM valid)
+WHERE last_of_hour[i]"""
+
+REDELIVERED_FILE_CHECK_SQL = f"""
+WITH dated AS (
+  SELECT {_FILE_DATE_SQL} AS view_date, file_name, line FROM pageview_lines
+), per_line AS (
+  SELECT view_date, line, count(DISTINCT file_name) AS files_with_line, count(*) AS copies
+  FROM dated WHERE view_date IS NOT NULL GROUP BY view_date, line
+), per_date AS (
+  SELECT view_date, CAST(sum(copies) AS BIGINT) AS line_count, count(*) FILTER (WHERE files_with_line >= 2) AS shared_lines
+  FROM per_line GROUP BY view_date
+), files AS (
+  SELECT view_date, list_sort(list(DISTINCT file_name)) AS files
+  FROM dated WHERE view_date IS NOT NULL GROUP BY view_date HAVING count(DISTINCT file_name) >= 2
+)
+SELECT f.view_date, f.files, d.line_count, d.shared_lines FROM files f JOIN per_date d ON f.view_date = d.view_date"""
+
+WIKI_CODE_VARIANTS_SQL = VALID_RECORDS_SQL + """, per_code AS (
+  SELECT wiki_code, count(*) AS records FROM valid GROUP BY wiki_code
+)
+SELECT lower(trim(wiki_code, chr(32) || chr(9) || chr(13))) AS normal_code, list_sort(list(wiki_code)) AS variants,
+       CAST(sum(records) AS BIGINT) AS records
+FROM per_code GROUP BY normal_code HAVING count(*) >= 2"""
