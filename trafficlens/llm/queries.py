@@ -8,10 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trafficlens.llm import simhash
+from trafficlens.llm import quality, simhash
 from trafficlens.sources.tables import read_table
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A learned quality and a verdict for every document."""
+    docs = read_table(spark, folder, "documents")
+    return quality.classify(docs, quality.fit(docs))
+
+
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose 4-word-shingle fingerprints differ in at most 4 bits."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"), shingle_words=4, radius=4)

@@ -43,5 +43,9 @@ def split_words(texts: pa.Array, lower: bool = True) -> tuple[pa.Array, np.ndarr
 
 def sum_by_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sums of ``values`` between neighbouring offsets, 0 for empty texts."""
-    running = np.concatenate(([0], np.cumsum(values, dtype=np.float64 if values.dtype.kind == "f" else np.int64)))
-    return running[offsets[1:]] - running[offsets[:-1]]
+    kind = np.float64 if values.dtype.kind == "f" else np.int64
+    result = np.zeros(len(offsets) - 1, kind)
+    filled = offsets[1:] > offsets[:-1]
+    if filled.any():
+        result[filled] = np.add.reduceat(values, offsets[:-1][filled], dtype=kind)
+    return result
