@@ -2,10 +2,10 @@
 
 Each labeller votes good, bad or nothing on a document from one simple
 measure of its text. Expectation maximisation over the counts of all vote
-patterns estimates how often each labeller is right. The posterior of a document's
-votes then serves as a soft label, and a linear scorer over hashed words and
-word shapes is trained on such labels, so that it also judges documents on
-which the labellers say little.
+patterns estimates how often each labeller is right. The posterior of a
+document's votes then serves as a soft label, and a linear scorer over hashed
+words and word shapes is trained on such labels, so that it also judges
+documents on which the labellers say little.
 """
 
 from __future__ import annotations
@@ -77,7 +77,6 @@ class Reading:
         coded = words.dictionary_encode()
         self.distinct, self.codes = coded.dictionary, coded.indices.to_numpy()
         self.lowered = pc.ascii_lower(self.distinct)
-
         owner = np.repeat(np.arange(len(texts)), np.diff(self.offsets))
         self.repeated = np.zeros(len(owner), bool)
         self.repeated[1:] = (self.codes[1:] == self.codes[:-1]) & (owner[1:] == owner[:-1])
@@ -282,6 +281,14 @@ def fit(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> Qualit
     return QualityModel(model, fit_scorer(features, model.posterior(given)))
 
 
+def text_quality(texts: pa.Array, model: QualityModel) -> tuple[np.ndarray, np.ndarray]:
+    """Quality of each text from scorer and votes together, and from the votes alone."""
+    reading = Reading(texts)
+    by_votes = model.labels.posterior(reading.votes())
+    logit = (_logit(by_votes) + _logit(score_texts(reading, model.weights))) / 2
+    return 1 / (1 + np.exp(-logit)), by_votes
+
+
 def classify(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """``(doc_id, quality, votes_quality, accepted)``, one row per row of ``docs``.
 
@@ -294,11 +301,7 @@ def classify(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> Da
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            reading = Reading(part.column("text"))
-            by_votes = model.labels.posterior(reading.votes())
-            by_words = score_texts(reading, model.weights)
-            logit = (_logit(by_votes) + _logit(by_words)) / 2
-            quality = 1 / (1 + np.exp(-logit))
+            quality, by_votes = text_quality(part.column("text"), model)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(quality), pa.array(by_votes), pa.array(quality >= threshold)],
                 ["doc_id", "quality", "votes_quality", "accepted"],
@@ -308,6 +311,16 @@ def classify(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> Da
     return rows.mapInArrow(run, "doc_id bigint, quality double, votes_quality double, accepted boolean")
 
 
+def keep_accepted(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose quality reaches ``threshold``."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            yield part.filter(pa.array(text_quality(part.column("text"), model)[0] >= threshold))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def _logit(p: np.ndarray) -> np.ndarray:
     p = np.clip(p, 1e-6, 1 - 1e-6)
     return np.log(p / (1 - p))

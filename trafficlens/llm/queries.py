@@ -6,11 +6,40 @@ DataFrame; see ``trafficlens.sources.tables`` for the folder's layout.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trafficlens.llm import quality, simhash
+from trafficlens.llm import mixing, quality, sentencepiece_codec, simhash
 from trafficlens.sources.tables import read_table
 
+# Targets of the training mixture: curated sources get three times the share
+# of the open crawl, and English half of either. Other nodes weigh the same as
+# their siblings.
+MIX_WEIGHTS = {("crawl",): 1, ("curated",): 3, ("crawl", "en"): 3, ("curated", "en"): 3}
+
+
+def mixed_sources(docs: DataFrame, max_epochs: int) -> DataFrame:
+    """Four fifths of all words, shared out by ``MIX_WEIGHTS``; ``src0`` is the open crawl."""
+    levels = {"domain": F.when(F.col("source") == "src0", "crawl").otherwise("curated"), "lang": F.col("lang"), "source": F.col("source")}
+    return mixing.mix(docs, levels, MIX_WEIGHTS, budget_share=0.8, max_epochs=max_epochs, seed=1)
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of the training mixture; short sources may be used twice."""
+    mixed = mixed_sources(read_table(spark, folder, "documents"), max_epochs=2)
+    return mixed.select("doc_id", "lang", "source", "mix_epoch")
+
+
+def sentencepiece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document with the SentencePiece model of the tokenizer folder."""
+    return sentencepiece_codec.encode_documents(read_table(spark, folder, "documents"), sentencepiece_model())
+
+
+def sentencepiece_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A learned quality and a verdict for every document."""

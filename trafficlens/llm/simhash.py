@@ -174,3 +174,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
     return marked.join(named, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each group, the smallest ``doc_id`` stays.
+
+    Rows that share that ``doc_id`` all stay, and so do rows without one.
+    """
+    groups = near_duplicates(docs, shingle_words, radius)
+    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
