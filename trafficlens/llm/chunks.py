@@ -7,6 +7,9 @@ from collections.abc import Callable
 import numpy as np
 
 
+AT_ONCE = 1 << 15
+
+
 class ChunkIds:
     """Encodes every distinct chunk once and remembers its ids.
 
@@ -31,12 +34,14 @@ class ChunkIds:
         chunks = [chunk for text in texts for chunk in text]
         new = list(dict.fromkeys(chunk for chunk in chunks if chunk not in self.places))
         if new:
-            found = self.encode(new)
             self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum()))
-            self.ids = np.concatenate([self.ids, flat])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+            # Tokenizers return large objects, so they get a limited number of chunks at a time.
+            for start in range(0, len(new), AT_ONCE):
+                found = self.encode(new[start : start + AT_ONCE])
+                sizes = np.fromiter(map(len, found), np.int64, len(found))
+                flat = np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum()))
+                self.ids = np.concatenate([self.ids, flat])
+                self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         place = np.fromiter(map(self.places.__getitem__, chunks), np.int64, len(chunks))
         first, sizes = self.ends[place], self.ends[place + 1] - self.ends[place]
         ends = np.concatenate(([0], np.cumsum(sizes)))

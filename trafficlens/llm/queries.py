@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.llm import mixing, quality, sentencepiece_codec, simhash
+from trafficlens.llm import language_model, mixing, quality, sentencepiece_codec, simhash
 from trafficlens.sources.tables import read_table
 
 # Targets of the training mixture: curated sources get three times the share
@@ -20,6 +20,12 @@ from trafficlens.sources.tables import read_table
 MIX_WEIGHTS = {("crawl",): 1, ("curated",): 3, ("crawl", "en"): 3, ("curated", "en"): 3}
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of all documents, by a model of those whose hashed id leaves no remainder of 2 by 7."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return language_model.score_documents(read_table(spark, folder, "documents"), held_out)
+
+
 def mixed_sources(docs: DataFrame, max_epochs: int) -> DataFrame:
     """Four fifths of all words, shared out by ``MIX_WEIGHTS``; ``src0`` is the open crawl."""
     levels = {"domain": F.when(F.col("source") == "src0", "crawl").otherwise("curated"), "lang": F.col("lang"), "source": F.col("source")}
