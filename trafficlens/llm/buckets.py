@@ -18,9 +18,9 @@ def comparison_tasks(rows: DataFrame, item: str, max_rows: int, counted: DataFra
     A bucket of up to ``max_rows`` rows is one group. A larger one is split
     into blocks by a hash of ``item``, and every pair of blocks becomes a
     group of its own, so that each pair of its rows still meets and no group
-    holds more than about two blocks. Column ``side`` tells the blocks of
-    such a pair apart (true: first); it is true for all rows of a group that
-    holds one block. ``counted`` may hold the same buckets in narrower rows.
+    holds more than about two blocks. Column ``side`` is 0 in a group that
+    holds one block, and 1 or 2 for the two blocks of a pair, whose own rows
+    meet elsewhere. ``counted`` may hold the same buckets in narrower rows.
     """
     sizes = (counted if counted is not None else rows).groupBy("bucket").agg(F.count(F.lit(1)).alias("_rows"))
     large = saved(
@@ -33,7 +33,7 @@ def comparison_tasks(rows: DataFrame, item: str, max_rows: int, counted: DataFra
         .withColumn("_own", F.pmod(F.xxhash64(item), blocks).cast("int"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("task", F.xxhash64("bucket", F.least("_own", "_other"), F.greatest("_own", "_other")))
-        .withColumn("side", F.col("_own") <= F.col("_other"))
+        .withColumn("side", F.when(F.col("_own") == F.col("_other"), 0).when(F.col("_own") < F.col("_other"), 1).otherwise(2))
         .drop("bucket", "_blocks", "_own", "_other")
         .repartition("task")
         .sortWithinPartitions("task")
