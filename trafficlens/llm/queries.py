@@ -11,7 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.llm import language_model, mixing, quality, sentencepiece_codec, simhash
+from trafficlens.llm import (
+    embedding_duplicates,
+    language_model,
+    mixing,
+    nearest_vectors,
+    quality,
+    sentencepiece_codec,
+    simhash,
+    token_files,
+)
 from trafficlens.sources.tables import read_table
 
 # Targets of the training mixture: curated sources get three times the share
@@ -56,3 +65,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose 4-word-shingle fingerprints differ in at most 4 bits."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"), shingle_words=4, radius=4)
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of the same label with a cosine of 0.98 or more."""
+    return embedding_duplicates.near_duplicates(read_table(spark, folder, "embeddings"), least_cosine=0.98)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth one."""
+    return nearest_vectors.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, number and checksum of every document's ids in newly written token files; id 1 ends a document."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_files.tokenize_to_files(read_table(spark, folder, "documents"), tokenizer, end_id=1)
