@@ -27,11 +27,10 @@ class ChunkIds:
         self.ids = np.zeros(0, np.int32)
         self.ends = np.zeros(1, np.int64)
 
-    def look_up(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts' chunks in order, and where each text's ids begin."""
+    def ids_of(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all chunks in order, and where each chunk's ids begin."""
         if len(self.places) > self.limit:
             self._forget()
-        chunks = [chunk for text in texts for chunk in text]
         new = list(dict.fromkeys(chunk for chunk in chunks if chunk not in self.places))
         if new:
             self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
@@ -43,8 +42,18 @@ class ChunkIds:
                 self.ids = np.concatenate([self.ids, flat])
                 self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         place = np.fromiter(map(self.places.__getitem__, chunks), np.int64, len(chunks))
-        first, sizes = self.ends[place], self.ends[place + 1] - self.ends[place]
-        ends = np.concatenate(([0], np.cumsum(sizes)))
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(first - ends[:-1], sizes)]
-        by_text = np.concatenate(([0], np.cumsum([len(text) for text in texts], dtype=np.int64)))
-        return ids, ends[by_text]
+        return pick_runs(self.ids, self.ends, place)
+
+    def look_up(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts' chunks in order, and where each text's ids begin."""
+        ids, starts = self.ids_of([chunk for text in texts for chunk in text])
+        return ids, starts[np.concatenate(([0], np.cumsum([len(text) for text in texts], dtype=np.int64)))]
+
+
+def pick_runs(values: np.ndarray, starts: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen runs of ``values`` one after the other, and where each begins; run i lies between ``starts[i]`` and the next."""
+    sizes = np.diff(starts)[runs]
+    begins = np.concatenate(([0], np.cumsum(sizes)))
+    places = np.repeat(starts[runs] - begins[:-1], sizes)
+    places += np.arange(len(places))
+    return values[places], begins

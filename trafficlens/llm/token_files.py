@@ -26,45 +26,77 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trafficlens.llm.chunks import ChunkIds
+from trafficlens.llm.chunks import ChunkIds, pick_runs
 from trafficlens.llm.simple8b import Packed, pack, unpack
 from trafficlens.llm.storage import saved
 from trafficlens.llm.words import split_words, text_slices
 from trafficlens.session import new_work_folder
 
 MAGIC = b"TOKENS8B"
+# Text that is encoded at once, and so the size of a section.
+SECTION_BYTES = 4 << 20
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins characters across white space."""
+    """Encodes texts with a tokenizer that never joins characters across white space.
+
+    Distinct words are encoded once. If the tokenizer also ignores case and
+    keeps closing marks apart from letters, words that differ only in these
+    share the ids of their letters.
+    """
+
+    CLOSING_MARKS = ".,;:!?%#$&"
 
     def __init__(self, tokenizer_file: str, end_id: int):
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.cache = ChunkIds(lambda words: [found.ids for found in tokenizer.encode_batch(words, add_special_tokens=False)])
+
+        def encode(words: list[str]) -> list[list[int]]:
+            return [found.ids for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+        small, capital, marks, both = encode(["a", "A", ".,", "A.,"])
+        self.splits = small == capital and both == small + marks
+        self.cache = ChunkIds(encode, limit=3 << 18)
         self.end_id = end_id
 
+    def _ids_of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in order, and where each word's ids begin."""
+        if not self.splits:
+            return self.cache.ids_of(_strings(words))
+        core = pc.ascii_rtrim(words, characters=self.CLOSING_MARKS)
+        # Special tokens are recognised before case is ignored, so what may hold one stays whole.
+        splits = pc.and_(pc.match_substring_regex(core, r"[\p{L}\p{N}]$"), pc.invert(pc.match_substring(words, "<|")))
+        core = pc.if_else(splits, pc.ascii_lower(core), words).dictionary_encode()
+        marks = pc.if_else(splits, pc.replace_substring_regex(words, r"(?s)^.*[\p{L}\p{N}]", ""), "").dictionary_encode()
+        ids, starts = self.cache.ids_of(_strings(core.dictionary) + _strings(marks.dictionary))
+        parts = np.stack([core.indices.to_numpy(), marks.indices.to_numpy() + len(core.dictionary)], axis=1)
+        ids, starts = pick_runs(ids, starts, parts.ravel())
+        return ids, starts[::2]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in order, each text's followed by the end id, and the number of each text's ids."""
         words, offsets = split_words(texts, lower=False)
         coded = words.dictionary_encode()
-        known, starts = self.cache.look_up([[word] for word in coded.dictionary.to_pylist()])
-        known, starts = np.append(known, self.end_id), np.append(starts, len(known) + 1)
+        known, starts = self._ids_of(coded.dictionary)
+        known, starts = np.append(known, np.int32(self.end_id)), np.append(starts, len(known) + 1)
         # The end of a text counts as one more word.
         ends = offsets[1:] + np.arange(len(texts))
-        word = np.full(len(words) + len(texts), len(starts) - 2)
+        word = np.full(len(words) + len(texts), len(starts) - 2, np.int32)
         is_word = np.ones(len(word), bool)
         is_word[ends] = False
         word[is_word] = coded.indices.to_numpy()
-        first, sizes = starts[word], starts[word + 1] - starts[word]
-        after = np.cumsum(sizes)
-        ids = known[np.arange(after[-1] if len(after) else 0) + np.repeat(first - after + sizes, sizes)]
-        return ids, np.diff(after[ends], prepend=0)
+        ids, begins = pick_runs(known, starts, word)
+        return ids, np.diff(begins[ends + 1], prepend=0)
+
+
+def _strings(texts: pa.Array) -> list[str]:
+    return texts.to_numpy(zero_copy_only=False).tolist()
 
 
 @lru_cache(maxsize=2)
@@ -116,7 +148,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
         store, root = fs.FileSystem.from_uri(folder)
         path = f"{number:06d}-{uuid.uuid4().hex}.tokens"
         try:
-            for part in text_slices(batches, "text"):
+            for part in text_slices(batches, "text", SECTION_BYTES):
                 if file is None:
                     store.create_dir(root, recursive=True)
                     file = store.open_output_stream(f"{root}/{path}")
