@@ -15,7 +15,7 @@ import numpy as np
 def nearest_in_sample(vectors: np.ndarray, neighbours: int) -> np.ndarray:
     """Places of each vector's nearest others, at most ``neighbours`` of them."""
     squares = (vectors**2).sum(axis=1)
-    count = min(neighbours, len(vectors) - 1)
+    count = max(min(neighbours, len(vectors) - 1), 0)
     result = np.zeros((len(vectors), count), np.int64)
     for start in range(0, len(vectors) if count else 0, 1024):
         block = slice(start, start + 1024)
