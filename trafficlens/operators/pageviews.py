@@ -188,7 +188,7 @@ def wiki_daily_ranking(daily_totals: DataFrame) -> DataFrame:
         F.row_number().over(ranked).alias("rank"),
         "wiki_code",
         "total_views",
-        (F.col("total_views") / F.sum("total_views").over(by_date)).cast("double").alias("share"),
+        F.try_divide(F.col("total_views").cast("double"), F.sum("total_views").over(by_date)).cast("double").alias("share"),
     )
 
 

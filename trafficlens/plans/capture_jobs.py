@@ -139,13 +139,13 @@ def run_capture_report(sets: DataFrame, work: str, show: bool = True) -> DataFra
     return ranked.select(F.col("position").cast("int"), "protocol", F.col("pair_count").cast("bigint"))
 
 
-def capture_report_job(spark: SparkSession, folder: str, show: bool = False) -> DataFrame:
+def capture_report_job(spark: SparkSession, folder: str, show: bool = True) -> DataFrame:
     """The capture report from the binary captures of a data folder, decoding permissively."""
     records = pcap.decode_records(tables.capture_files(spark, folder), "permissive")
     return run_capture_report(packet_value_sets(records), new_work_folder(spark, "capture_report"), show)
 
 
-def capture_text_report_job(spark: SparkSession, folder: str, show: bool = False) -> DataFrame:
+def capture_text_report_job(spark: SparkSession, folder: str, show: bool = True) -> DataFrame:
     """The capture report from the decoded text dumps of a data folder."""
     sets = text_value_sets(tables.capture_dumps(spark, folder))
     return run_capture_report(sets, new_work_folder(spark, "capture_text_report"), show)
@@ -168,7 +168,7 @@ def run_endpoint_export(files: DataFrame, output: str, status_output: str, mode:
         text_sinks.write_ip_list(ips, output)
     else:
         # One decode feeds both outputs: the records are written once and read twice.
-        staged = f"{status_output}_records"
+        staged = new_work_folder(spark, "endpoint_records")
         records.write.parquet(staged)
         kept = spark.read.schema(pcap.RECORD_DDL).parquet(staged)
         pcap.status_from_records(kept).write.mode("overwrite").parquet(status_output)
@@ -177,7 +177,7 @@ def run_endpoint_export(files: DataFrame, output: str, status_output: str, mode:
     return text_sinks.read_ip_list(spark, output)
 
 
-def endpoint_ip_export_job(spark: SparkSession, folder: str, mode: str = "skip") -> DataFrame:
+def endpoint_ip_export_job(spark: SparkSession, folder: str, mode: str = "strict") -> DataFrame:
     work = new_work_folder(spark, "endpoint_ip_export")
     return run_endpoint_export(tables.capture_files(spark, folder), f"{work}/ip_list", f"{work}/status", mode)
 
@@ -206,7 +206,7 @@ def load_packets(files: DataFrame, table_dir: str, status_dir: str) -> None:
     records = pcap.decode_records(files, "permissive").withColumn("capture_key", key)
     staged = f"{status_dir}_staging"
     # Records are decoded once and staged, then split into the two tables.
-    records.write.mode("overwrite").parquet(staged)
+    records.write.parquet(staged)
     kept = spark.read.parquet(staged)
     packets = pcap.packets_from_records(kept).select(
         *pk.PACKET_COLUMNS, F.to_date("ts").alias("capture_date"), "capture_key"

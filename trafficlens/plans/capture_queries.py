@@ -34,12 +34,12 @@ def capture_files_list(spark: SparkSession, folder: str) -> DataFrame:
     return pcap.list_captures(tables.read_table(spark, folder, tables.CAPTURE_FILES))
 
 
-def pcap_packets_scan(spark: SparkSession, folder: str, mode: str = "skip") -> DataFrame:
-    """One row per record of every complete, supported capture.
+def pcap_packets_scan(spark: SparkSession, folder: str, mode: str = "strict") -> DataFrame:
+    """One row per record of every capture.
 
-    ``strict`` fails the job on any damaged or unsupported file; the default
-    ``skip`` leaves such files out whole (:func:`pcap_tolerant_scan` reports
-    them), so the rows are those a strict decode of the sound files gives.
+    ``strict``, the default, fails the job on any damaged or unsupported
+    file; ``skip`` leaves such files out whole (:func:`pcap_tolerant_scan`
+    reports them).
     """
     return _packets(spark, folder, mode).select(*pk.PACKET_COLUMNS)
 
@@ -176,8 +176,10 @@ def protocol_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """The first 20 distinct addresses of the pair table, in address-text order."""
-    return mn.preview(mn.distinct_ips(_text_pairs(spark, folder)), ["ip"], 20)
+    """Prints and returns the first 20 distinct addresses of the pair table, in address-text order."""
+    rows = mn.preview(mn.distinct_ips(_text_pairs(spark, folder)), ["ip"], 20)
+    mn.show_uncut(rows)
+    return rows
 
 
 def invalid_ip_mentions(spark: SparkSession, folder: str) -> DataFrame:

@@ -109,6 +109,11 @@ def _file_layout(data: memoryview) -> tuple[str, str | None, int, int, int]:
     return STATUS_OK, order, unit_ns, link_type, snaplen
 
 
+def _as_int(value: int) -> int:
+    """Header values are unsigned; those beyond the range of an int column become its largest value."""
+    return min(value, 2**31 - 1)
+
+
 class _Batcher:
     """Accumulates output rows and cuts them into Arrow record batches."""
 
@@ -181,7 +186,7 @@ def cut_records(path: str, data: memoryview, out: _Batcher, mode: str) -> Iterat
                 ts_us=ts_us,
                 prev_ts_us=previous_us,
                 captured_len=captured,
-                original_len=original,
+                original_len=_as_int(original),
                 link_type=link_type,
                 snaplen=snaplen,
                 frame=bytes(data[body : body + captured]),
@@ -194,7 +199,7 @@ def cut_records(path: str, data: memoryview, out: _Batcher, mode: str) -> Iterat
         raise CaptureDecodeError(f"capture {path!r} is {status}")
     out.add(
         capture=path,
-        link_type=link_type if link_type >= 0 else None,
+        link_type=_as_int(link_type) if link_type >= 0 else None,
         snaplen=snaplen if snaplen >= 0 else None,
         status=status,
         packet_count=count if count is not None and status in (STATUS_OK, STATUS_TRUNCATED) else 0,
@@ -219,17 +224,13 @@ def _record_cutter(mode: str):
     return cut
 
 
-def spread_files(files: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spreads a files table over at least ``min_partitions`` tasks.
+def spread_files(files: DataFrame) -> DataFrame:
+    """Deals files out by path to ``spark.sql.shuffle.partitions`` tasks.
 
-    Decoding is per file, so a table read as a few large splits would run
-    on a few cores. Only when the scan yields fewer partitions than the
-    cluster's parallelism are the rows redistributed by path.
+    Decoding is per file and costs more than moving it, and a table may hold
+    many files in one split.
     """
-    target = min_partitions or files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= target:
-        return files
-    return files.repartition(target, "path")
+    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
 
 
 def decode_records(files: DataFrame, mode: str = "permissive", spread: bool = True) -> DataFrame:
