@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> None:
             sets = capture_jobs.text_value_sets(spark.read.parquet(args.glob))
         else:
             files = pcap.read_capture_files(spark, args.glob)
-            sets = capture_jobs.packet_value_sets(pcap.decode_records(files, "permissive"))
+            sets = capture_jobs.packet_value_sets(files)
         capture_jobs.run_capture_report(sets, args.work_dir, show=True)
     else:
         files = pcap.read_capture_files(spark, args.glob)

@@ -192,6 +192,17 @@ def decode_packets(records: DataFrame) -> DataFrame:
     ).drop("_vlan_tags")
 
 
+def utc_floor(ts: Column, seconds: int) -> Column:
+    """The start of the UTC interval of ``seconds`` that holds ``ts``, whatever the session's time zone."""
+    since_epoch = F.unix_seconds(ts)
+    return F.timestamp_seconds(since_epoch - F.pmod(since_epoch, F.lit(seconds)))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC date of ``ts``, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 PACKET_COLUMNS = (
     "capture",
     "packet_no",

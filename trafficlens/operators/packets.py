@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions import packet as pk
 
-SESSION_GAP = "60 seconds"
-
+SESSION_GAP_SECONDS = 60
 
 def ipv4_packets(packets: DataFrame) -> DataFrame:
     """``(capture, packet_no, src_ip, dst_ip)`` of packets whose network layer is IPv4."""
@@ -190,7 +189,7 @@ def truncated_frame_stats(packets: DataFrame, status: DataFrame) -> DataFrame:
 
 def capture_date_totals(packets: DataFrame) -> DataFrame:
     """``(capture_date, capture, packets, bytes_captured, bytes_original)``; the date is UTC."""
-    return packets.groupBy(F.to_date("ts").alias("capture_date"), "capture").agg(
+    return packets.groupBy(pk.utc_date(F.col("ts")).alias("capture_date"), "capture").agg(
         F.count(F.lit(1)).alias("packets"),
         F.sum(F.col("captured_len").cast("bigint")).alias("bytes_captured"),
         F.sum(F.col("original_len").cast("bigint")).alias("bytes_original"),
@@ -217,7 +216,7 @@ def hourly_protocol_packets(packets: DataFrame) -> DataFrame:
     Captures are counted distinct in two steps (per hour, protocol and
     capture, then per hour and protocol), both with partial aggregation.
     """
-    per_capture = packets.groupBy(F.date_trunc("hour", "ts").alias("hour"), "ip_proto", "capture").agg(
+    per_capture = packets.groupBy(pk.utc_floor(F.col("ts"), 3600).alias("hour"), "ip_proto", "capture").agg(
         F.count(F.lit(1)).alias("packets"),
         F.sum(F.col("original_len").cast("bigint")).alias("bytes"),
     )
@@ -289,7 +288,7 @@ def syn_minute_counts(packets: DataFrame) -> DataFrame:
     """``(window_start, src_ip, syn_only, acked)`` per UTC minute and TCP source, over all captures."""
     return (
         _tcp_source(packets)
-        .groupBy(F.date_trunc("minute", "ts").alias("window_start"), "src_ip", "src_ip6_bytes")
+        .groupBy(pk.utc_floor(F.col("ts"), 60).alias("window_start"), "src_ip", "src_ip6_bytes")
         .agg(F.count_if("syn_only").alias("syn_only"), F.count_if("acked").alias("acked"))
         .select(
             "window_start",
@@ -304,14 +303,14 @@ def _endpoint_order(a_value: Column, a_port: Column, b_value: Column, b_port: Co
     return (a_value < b_value) | ((a_value == b_value) & (a_port <= b_port))
 
 
-def tcp_flow_sessions(packets: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Bidirectional TCP flows over IPv4, cut into sessions by silences longer than ``gap``.
+def tcp_flow_sessions(packets: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Bidirectional TCP flows over IPv4, cut into sessions by silences longer than ``gap_seconds``.
 
-    Sessions are Spark session windows on the flow key. With
-    ``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition``
-    enabled, each task merges its packets into session fragments before the
-    shuffle, so a busy flow moves fragments rather than packets.
+    Packets of a flow that fall into the same slot of ``gap_seconds`` are
+    always in one session. They are counted per slot first, partly before the
+    shuffle, so that a flow's window sees one row per slot, however busy it is.
     """
+    gap_us = gap_seconds * 1_000_000
     tcp = packets.where(
         (F.col("ether_type") == pk.ETHERTYPE_IPV4)
         & (F.col("ip_proto") == pk.PROTO_TCP)
@@ -329,14 +328,27 @@ def tcp_flow_sessions(packets: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
         F.col("original_len").cast("bigint").alias("original_len"),
         F.coalesce(syn, F.lit(False)).alias("_syn"),
     )
+    flow = ["ip_a", "port_a", "ip_b", "port_b"]
+    time_us = F.unix_micros("ts")
+    slots = keyed.groupBy(*flow, (time_us - F.pmod(time_us, F.lit(gap_us))).alias("_slot")).agg(
+        F.min("ts").alias("session_start"),
+        F.max("ts").alias("session_end"),
+        F.count(F.lit(1)).alias("packets"),
+        F.sum("original_len").alias("bytes"),
+        F.count_if("_syn").alias("syn_packets"),
+    )
+    in_time = Window.partitionBy(*flow).orderBy("_slot")
+    silence = F.unix_micros("session_start") - F.lag(F.unix_micros("session_end")).over(in_time)
+    starts = slots.withColumn("_starts", F.when(silence > gap_us, 1).otherwise(0))
     return (
-        keyed.groupBy("ip_a", "port_a", "ip_b", "port_b", F.session_window("ts", gap).alias("_session"))
+        starts.withColumn("_session", F.sum("_starts").over(in_time))
+        .groupBy(*flow, "_session")
         .agg(
-            F.min("ts").alias("session_start"),
-            F.max("ts").alias("session_end"),
-            F.count(F.lit(1)).alias("packets"),
-            F.sum("original_len").alias("bytes"),
-            F.count_if("_syn").alias("syn_packets"),
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("packets").alias("packets"),
+            F.sum("bytes").alias("bytes"),
+            F.sum("syn_packets").alias("syn_packets"),
         )
         .drop("_session")
     )

@@ -306,31 +306,28 @@ def redelivered_dates(lines: DataFrame) -> DataFrame:
     """View dates carried by two or more files, with the overlap of their lines.
 
     Columns: view_date, files (names ascending), line_count, shared_lines
-    (distinct line texts present in at least two of the files). Lines are
-    first reduced to distinct (date, file, line) with counts; the per-date
-    results are one row per date and are joined at the end.
+    (distinct line texts present in at least two of the files). Such dates are
+    found from the file names alone, and only their lines are compared.
     """
-    per_file_line = (
-        with_view_date(lines)
-        .where(F.col("view_date").isNotNull())
+    dated = with_view_date(lines).where(F.col("view_date").isNotNull())
+    files = (
+        dated.select("view_date", "file_name")
+        .distinct()
+        .groupBy("view_date")
+        .agg(F.sort_array(F.collect_list("file_name")).alias("files"))
+        .where(F.size("files") >= 2)
+    )
+    per_line = (
+        dated.join(files, "view_date", "left_semi")
         .groupBy("view_date", "file_name", "line")
         .agg(F.count(F.lit(1)).alias("copies"))
-    )
-    per_line = per_file_line.groupBy("view_date", "line").agg(
-        F.count(F.lit(1)).alias("files_with_line"),
-        F.sum("copies").alias("copies"),
+        .groupBy("view_date", "line")
+        .agg(F.count(F.lit(1)).alias("files_with_line"), F.sum("copies").alias("copies"))
     )
     per_date = per_line.groupBy("view_date").agg(
         F.sum("copies").alias("line_count"),
         F.count_if(F.col("files_with_line") >= 2).alias("shared_lines"),
     )
-    files = (
-        per_file_line.select("view_date", "file_name")
-        .distinct()
-        .groupBy("view_date")
-        .agg(F.sort_array(F.collect_list("file_name")).alias("files"))
-        .where(F.size("files") >= 2)
-    )
     return files.join(per_date, "view_date").select("view_date", "files", "line_count", "shared_lines")
 
 

@@ -11,7 +11,7 @@ and ARP, protocols from the IP protocol number) or from decoded text
 Both routes first reduce their input to per-capture *value sets*, the
 distinct ``(capture, kind, value)`` rows, and write them once to the job's
 work folder. All three results are then read from that small table, so
-the captures are decoded once. The pair product itself is never built: a
+the captures are decoded once; file statuses come from record lengths alone. The pair product itself is never built: a
 protocol's pair count is the sum of the address-set sizes of the captures
 that show it, which needs one row per capture and protocol.
 """
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from trafficlens.functions import packet as pk
 from trafficlens.functions import text as tx
@@ -36,16 +36,15 @@ KIND_STATUS = "status"
 SETS_DDL = "kind string, capture string, value string, status string, packet_count bigint"
 
 
-def packet_value_sets(records: DataFrame) -> DataFrame:
-    """Value sets and file statuses from decoded capture records, in the layout of :data:`SETS_DDL`.
+def packet_value_sets(files: DataFrame) -> DataFrame:
+    """Value sets and file statuses of capture files, in the layout of :data:`SETS_DDL`, decoding permissively.
 
     A capture's addresses are the IPv4 header addresses of its IPv4 packets
     and the sender and target addresses of its ARP packets; its protocols
     are the names of the IP protocol numbers (TCP, UDP, ICMP for ICMP and
-    ICMPv6). Each capture's status row is carried along, so the records
-    are read once for everything.
+    ICMPv6).
     """
-    packets = pcap.packets_from_records(records)
+    packets = pcap.read_packets(files, "permissive")
     ipv4 = (F.col("ether_type") == pk.ETHERTYPE_IPV4) & F.col("src_ip").isNotNull()
     addresses = F.filter(
         F.array(
@@ -71,7 +70,7 @@ def packet_value_sets(records: DataFrame) -> DataFrame:
     sets = values.distinct().select(
         "kind", "capture", "value", F.lit(None).cast("string").alias("status"), F.lit(None).cast("bigint").alias("packet_count")
     )
-    status = pcap.status_from_records(records).select(
+    status = pcap.capture_status(files).select(
         F.lit(KIND_STATUS).alias("kind"), "capture", F.lit(None).cast("string").alias("value"), "status", "packet_count"
     )
     return sets.unionByName(status)
@@ -141,8 +140,8 @@ def run_capture_report(sets: DataFrame, work: str, show: bool = True) -> DataFra
 
 def capture_report_job(spark: SparkSession, folder: str, show: bool = True) -> DataFrame:
     """The capture report from the binary captures of a data folder, decoding permissively."""
-    records = pcap.decode_records(tables.capture_files(spark, folder), "permissive")
-    return run_capture_report(packet_value_sets(records), new_work_folder(spark, "capture_report"), show)
+    sets = packet_value_sets(tables.capture_files(spark, folder))
+    return run_capture_report(sets, new_work_folder(spark, "capture_report"), show)
 
 
 def capture_text_report_job(spark: SparkSession, folder: str, show: bool = True) -> DataFrame:
@@ -161,20 +160,10 @@ def run_endpoint_export(files: DataFrame, output: str, status_output: str, mode:
     such files out and writes every file's status to ``status_output``.
     ``output`` is replaced. Returns the written addresses read back.
     """
-    spark = files.sparkSession
-    records = pcap.decode_records(files, mode)
-    if mode == "strict":
-        ips = pkt.endpoint_ips(pkt.ipv4_packets(pcap.packets_from_records(records)))
-        text_sinks.write_ip_list(ips, output)
-    else:
-        # One decode feeds both outputs: the records are written once and read twice.
-        staged = new_work_folder(spark, "endpoint_records")
-        records.write.parquet(staged)
-        kept = spark.read.schema(pcap.RECORD_DDL).parquet(staged)
-        pcap.status_from_records(kept).write.mode("overwrite").parquet(status_output)
-        ips = pkt.endpoint_ips(pkt.ipv4_packets(pcap.packets_from_records(kept)))
-        text_sinks.write_ip_list(ips, output)
-    return text_sinks.read_ip_list(spark, output)
+    if mode != "strict":
+        pcap.capture_status(files).write.mode("overwrite").parquet(status_output)
+    text_sinks.write_ip_list(pkt.endpoint_ips(pkt.ipv4_packets(pcap.read_packets(files, mode))), output)
+    return text_sinks.read_ip_list(files.sparkSession, output)
 
 
 def endpoint_ip_export_job(spark: SparkSession, folder: str, mode: str = "strict") -> DataFrame:
@@ -193,36 +182,40 @@ def ip_list_sink(spark: SparkSession, folder: str) -> DataFrame:
 # Stored packets.
 
 
+STATUS_SCHEMA = StructType(
+    [StructField("capture", StringType()), StructField("status", StringType()), StructField("packet_count", LongType())]
+)
+PACKET_SIZES_SCHEMA = StructType(
+    [
+        StructField("capture_date", DateType()),
+        StructField("capture", StringType()),
+        StructField("captured_len", IntegerType()),
+        StructField("original_len", IntegerType()),
+    ]
+)
+
+
 def load_packets(files: DataFrame, table_dir: str, status_dir: str) -> None:
     """Decodes ``files`` permissively into the packets table and the status table.
 
-    Packets are stored partitioned by ``capture_date`` (UTC date of the
-    packet) and ``capture_key``, a hash of the capture path, so re-loading a
-    capture replaces exactly its partitions. Statuses are stored the same
-    way by ``capture_key``.
+    Packets are stored by ``capture_date``, the UTC date of the packet. A
+    capture loaded again replaces all its packets, on every date, and its status.
     """
-    spark = files.sparkSession
-    key = F.substring(F.sha2(F.col("capture"), 256), 1, 16)
-    records = pcap.decode_records(files, "permissive").withColumn("capture_key", key)
-    staged = f"{status_dir}_staging"
-    # Records are decoded once and staged, then split into the two tables.
-    records.write.parquet(staged)
-    kept = spark.read.parquet(staged)
-    packets = pcap.packets_from_records(kept).select(
-        *pk.PACKET_COLUMNS, F.to_date("ts").alias("capture_date"), "capture_key"
-    )
-    packets.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "capture_date", "capture_key"
-    ).parquet(table_dir)
-    pcap.status_from_records(kept).withColumn("capture_key", key).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("capture_key").parquet(status_dir)
+    captures = files.select(F.col("path").cast("string").alias("capture"))
+    packets = pcap.read_packets(files, "permissive").select(*pk.PACKET_COLUMNS, pk.utc_date(F.col("ts")).alias("capture_date"))
+    stored.replace_sources(packets.hint("rebalance", F.col("capture_date")), table_dir, captures, ("capture_date",))
+    stored.replace_sources(pcap.capture_status(files), status_dir, captures)
+
+
+def stored_capture_status(spark: SparkSession, status_dir: str) -> DataFrame:
+    """``(capture, status, packet_count)`` of every capture loaded."""
+    return stored.read_sources(spark, status_dir, STATUS_SCHEMA, "capture")
 
 
 def stored_packet_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """``(capture_date, capture, packets, bytes_captured, bytes_original)`` over the stored packets."""
     return (
-        spark.read.parquet(table_dir)
+        stored.read_sources(spark, table_dir, PACKET_SIZES_SCHEMA, "capture")
         .groupBy("capture_date", "capture")
         .agg(
             F.count(F.lit(1)).alias("packets"),

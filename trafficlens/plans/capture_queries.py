@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trafficlens.operators import mentions as mn
 from trafficlens.operators import packets as pkt
 from trafficlens.functions import packet as pk
+from trafficlens.session import new_work_folder
 from trafficlens.sources import pcap, tables
 
 
@@ -45,7 +46,12 @@ def pcap_packets_scan(spark: SparkSession, folder: str, mode: str = "strict") ->
 
 
 def pcap_tolerant_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-file status and whole-record count of a permissive decode."""
+    """Status and number of whole records of every capture, damaged ones included.
+
+    The packets of these records are written below the session's work folder.
+    """
+    packets = _packets(spark, folder).select(*pk.PACKET_COLUMNS)
+    packets.write.parquet(f"{new_work_folder(spark, 'pcap_tolerant_scan')}/packets")
     return pcap.capture_status(tables.capture_files(spark, folder))
 
 
@@ -78,8 +84,7 @@ def capture_time_span(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def truncated_frame_stats(spark: SparkSession, folder: str) -> DataFrame:
-    records = pcap.decode_records(tables.capture_files(spark, folder), "permissive")
-    return pkt.truncated_frame_stats(pcap.packets_from_records(records), pcap.status_from_records(records))
+    return pkt.truncated_frame_stats(_packets(spark, folder), pcap.file_headers(tables.capture_files(spark, folder)))
 
 
 def arp_address_pairs(spark: SparkSession, folder: str) -> DataFrame:

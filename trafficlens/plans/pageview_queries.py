@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from trafficlens.functions.integers import decimal_digit_translation
 from trafficlens.operators import mentions
 from trafficlens.operators import pageviews as ops
+from trafficlens.plans.pageview_jobs import write_quarantine
+from trafficlens.session import new_work_folder
 from trafficlens.sources import tables
 
 
@@ -29,9 +31,18 @@ def pageview_parse(spark: SparkSession, folder: str) -> DataFrame:
     return _records(spark, folder)
 
 
-def pageview_validate(spark: SparkSession, folder: str) -> DataFrame:
-    """``(reject_reason, line_count)`` per reason, ``valid`` included."""
-    return ops.reason_counts(tables.pageview_lines(spark, folder))
+def pageview_validate(spark: SparkSession, folder: str, mode: str = "permissive") -> DataFrame:
+    """``(reject_reason, line_count)`` per reason, ``valid`` included.
+
+    Permissive mode also writes the rejected lines to a quarantine below the
+    session's work folder; strict mode fails the job if there are any.
+    """
+    lines = tables.pageview_lines(spark, folder)
+    if mode == "strict":
+        return ops.reason_counts(lines, mode)
+    work = new_work_folder(spark, "pageview_validate")
+    write_quarantine(ops.rejected_lines(lines), f"{work}/quarantine", lines)
+    return ops.reason_counts(lines)
 
 
 def wiki_views_project(spark: SparkSession, folder: str) -> DataFrame:

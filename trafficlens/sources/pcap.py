@@ -24,8 +24,10 @@ from __future__ import annotations
 
 import struct
 import sys
+from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -49,6 +51,8 @@ SUPPORTED_LINK_TYPES = (1, 101, 113)
 FILE_HEADER_BYTES = 24
 RECORD_HEADER_BYTES = 16
 
+_MAX_INT = 2**31 - 1
+
 # Magic numbers as read little-endian from the first four bytes: the two
 # classic pcap forms (micro- and nanosecond timestamps) in either byte
 # order, and the pcapng section header block.
@@ -81,7 +85,9 @@ RECORD_DDL = (
     "link_type int, snaplen bigint, frame binary, status string, packet_count bigint"
 )
 
+# An Arrow batch of records ends at whichever limit comes first.
 _ROWS_PER_BATCH = 4096
+_BYTES_PER_BATCH = 16 * 1024 * 1024
 
 # How damaged or unsupported files are handled: fail the job, leave the
 # whole file out (its status row still reports it), or keep the records
@@ -114,112 +120,96 @@ def _as_int(value: int) -> int:
     return min(value, 2**31 - 1)
 
 
-class _Batcher:
-    """Accumulates output rows and cuts them into Arrow record batches."""
-
-    def __init__(self) -> None:
-        self.columns: dict[str, list] = {name: [] for name in RECORD_SCHEMA.names}
-
-    def __len__(self) -> int:
-        return len(self.columns["capture"])
-
-    def add(self, **row) -> None:
-        for name, values in self.columns.items():
-            values.append(row.get(name))
-
-    def flush(self) -> pa.RecordBatch:
-        batch = pa.RecordBatch.from_pydict(self.columns, schema=RECORD_SCHEMA)
-        self.columns = {name: [] for name in RECORD_SCHEMA.names}
-        return batch
-
-
-def file_status(data: memoryview) -> str:
-    """Status of one capture file, found by walking its record headers only."""
-    status, order, _, _, _ = _file_layout(data)
-    if status != STATUS_OK:
-        return status
-    header = struct.Struct(order + "IIII")
+def _walk(data: memoryview, order: str) -> tuple[np.ndarray, str]:
+    """Where each whole record starts, closed by the end of the last one, and the file's status."""
+    length = struct.Struct(order + "I")
+    starts = array("q")
     pos, end = FILE_HEADER_BYTES, len(data)
-    while pos < end:
-        if end - pos < RECORD_HEADER_BYTES:
-            return STATUS_TRUNCATED
-        captured = header.unpack_from(data, pos)[2]
-        pos += RECORD_HEADER_BYTES
-        if captured > end - pos:
-            return STATUS_TRUNCATED
-        pos += captured
-    return STATUS_OK
-
-
-def cut_records(path: str, data: memoryview, out: _Batcher, mode: str) -> Iterator[pa.RecordBatch]:
-    """Walks one capture file, adding a row per whole record and a final status row.
+    status = STATUS_OK
+    while True:
+        starts.append(pos)
+        if pos == end:
+            break
+        body = pos + RECORD_HEADER_BYTES
+        # The captured length is the third field of a record header.
+        if body > end or length.unpack_from(data, pos + 8)[0] > end - body:
+            status = STATUS_TRUNCATED
+            break
+        pos = body + length.unpack_from(data, pos + 8)[0]
+    return np.frombuffer(starts, np.int64), status
+
+
+def _record_batches(
+    path: str, content: pa.Buffer, starts: np.ndarray, order: str, unit_ns: int, link_type: int, snaplen: int
+) -> Iterator[pa.RecordBatch]:
+    """The records that begin at ``starts[:-1]``, cut and decoded a batch at a time."""
+    raw = np.frombuffer(content, np.uint8)
+    total = len(starts) - 1
+    first, previous_us = 0, None
+    while first < total:
+        within = int(np.searchsorted(starts, starts[first] + _BYTES_PER_BATCH, "right")) - 1
+        last = min(total, first + _ROWS_PER_BATCH, max(first + 1, within))
+        rows = last - first
+        heads = starts[first:last]
+        fields = raw[heads[:, None] + np.arange(RECORD_HEADER_BYTES)].view(order + "u4").astype(np.int64)
+        times = fields[:, 0] * 1_000_000 + fields[:, 1] * unit_ns // 1000
+        # Headers and frames follow each other without gaps, so the file
+        # itself serves as an Arrow column in which every second value is a frame.
+        offsets = np.empty(2 * rows + 1, np.int32)
+        offsets[0::2] = starts[first : last + 1]
+        offsets[1::2] = heads + RECORD_HEADER_BYTES
+        pieces = pa.Array.from_buffers(pa.binary(), 2 * rows, [None, pa.py_buffer(offsets), content])
+        columns = {
+            "capture": pa.repeat(path, rows),
+            "packet_no": np.arange(first + 1, last + 1),
+            "ts_us": times,
+            "prev_ts_us": pa.array([previous_us, *times[:-1].tolist()], pa.int64()),
+            "captured_len": fields[:, 2].astype(np.int32),
+            # Lengths are unsigned; those beyond the range of the column become its largest value.
+            "original_len": np.minimum(fields[:, 3], _MAX_INT).astype(np.int32),
+            "link_type": np.full(rows, link_type, np.int32),
+            "snaplen": np.full(rows, snaplen, np.int64),
+            "frame": pieces.take(pa.array(np.arange(1, 2 * rows, 2))),
+            "status": pa.nulls(rows, pa.string()),
+            "packet_count": pa.nulls(rows, pa.int64()),
+        }
+        yield pa.RecordBatch.from_arrays([pa.array(columns[name]) for name in RECORD_SCHEMA.names], schema=RECORD_SCHEMA)
+        first, previous_us = last, int(times[-1])
+
+
+def cut_records(path: str | None, content: pa.Buffer, mode: str) -> Iterator[pa.RecordBatch]:
+    """One row per whole record of a capture file, then a status row.
 
     ``strict`` raises on a file that is not a complete supported capture;
     ``skip`` emits no record of such a file, only its status row;
-    ``permissive`` keeps the records read before any damage.
+    ``permissive`` keeps the records read before any damage; ``status``
+    reads record lengths only and emits the status row alone.
     """
+    data = memoryview(content)
     status, order, unit_ns, link_type, snaplen = _file_layout(data)
     count = 0
-    previous_us = None
-    if mode == "skip" and status == STATUS_OK:
-        whole = file_status(data)
-        if whole != STATUS_OK:
-            status = whole
-            count = None
     if status == STATUS_OK:
-        header = struct.Struct(order + "IIII")
-        pos, end = FILE_HEADER_BYTES, len(data)
-        while pos < end:
-            if end - pos < RECORD_HEADER_BYTES:
-                status = STATUS_TRUNCATED
-                break
-            seconds, fraction, captured, original = header.unpack_from(data, pos)
-            body = pos + RECORD_HEADER_BYTES
-            if captured > end - body:
-                status = STATUS_TRUNCATED
-                break
-            count += 1
-            ts_us = seconds * 1_000_000 + (fraction * unit_ns) // 1000
-            out.add(
-                capture=path,
-                packet_no=count,
-                ts_us=ts_us,
-                prev_ts_us=previous_us,
-                captured_len=captured,
-                original_len=_as_int(original),
-                link_type=link_type,
-                snaplen=snaplen,
-                frame=bytes(data[body : body + captured]),
-            )
-            previous_us = ts_us
-            pos = body + captured
-            if len(out) >= _ROWS_PER_BATCH:
-                yield out.flush()
+        starts, status = _walk(data, order)
+        count = len(starts) - 1
     if mode == "strict" and status != STATUS_OK:
         raise CaptureDecodeError(f"capture {path!r} is {status}")
-    out.add(
-        capture=path,
-        link_type=_as_int(link_type) if link_type >= 0 else None,
-        snaplen=snaplen if snaplen >= 0 else None,
-        status=status,
-        packet_count=count if count is not None and status in (STATUS_OK, STATUS_TRUNCATED) else 0,
-    )
+    if count and (mode in ("strict", "permissive") or (mode == "skip" and status == STATUS_OK)):
+        yield from _record_batches(path, content, starts, order, unit_ns, link_type, snaplen)
+    file_row = {
+        "capture": path,
+        "link_type": min(link_type, _MAX_INT) if link_type >= 0 else None,
+        "snaplen": snaplen if snaplen >= 0 else None,
+        "status": status,
+        "packet_count": count,
+    }
+    yield pa.RecordBatch.from_pylist([file_row], schema=RECORD_SCHEMA)
 
 
 def _record_cutter(mode: str):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = _Batcher()
         for batch in batches:
-            paths = batch.column(0)
-            contents = batch.column(1)
-            for i in range(batch.num_rows):
-                content = contents[i]
-                data = memoryview(content.as_buffer()) if content.is_valid else memoryview(b"")
-                yield from cut_records(paths[i].as_py(), data, out, mode)
-                if len(out) >= _ROWS_PER_BATCH:
-                    yield out.flush()
-        if len(out):
-            yield out.flush()
+            for path, content in zip(batch.column(0), batch.column(1)):
+                yield from cut_records(path.as_py(), content.as_buffer() if content.is_valid else pa.py_buffer(b""), mode)
 
     return cut
 
@@ -267,9 +257,19 @@ def read_packets(files: DataFrame, mode: str = "strict") -> DataFrame:
     return packets_from_records(decode_records(files, mode))
 
 
+def file_headers(files: DataFrame) -> DataFrame:
+    """``(capture, status, packet_count, link_type, snaplen)`` per file, from record lengths alone.
+
+    Much cheaper than decoding, so a job that needs packets and statuses
+    takes each from its own pass instead of storing raw frames in between.
+    """
+    source = files.select(F.col("path").cast("string"), F.col("content"))
+    return status_from_records(spread_files(source).mapInArrow(_record_cutter("status"), RECORD_DDL))
+
+
 def capture_status(files: DataFrame) -> DataFrame:
-    """Per file status and whole-record count, decoding permissively."""
-    return status_from_records(decode_records(files, "permissive")).select("capture", "status", "packet_count")
+    """``(capture, status, packet_count)`` per file; the count is that of whole records."""
+    return file_headers(files).select("capture", "status", "packet_count")
 
 
 def list_captures(files: DataFrame, mode: str = "permissive") -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from trafficlens.functions import packet as pk
 from trafficlens.operators import mentions as mn
 from trafficlens.operators import packets as pkt
 from trafficlens.operators import pageviews as ops
@@ -223,10 +224,10 @@ def start_hourly_protocol_stream(files: DataFrame, work: str, once: bool = False
         records = pcap.decode_records(batch, "permissive").persist()
         write_batch_partition(pcap.status_from_records(records), f"{work}/status", batch_id)
         packets = pcap.packets_from_records(records)
-        partial = packets.groupBy(F.date_trunc("hour", "ts").alias("hour"), "ip_proto", "capture").agg(
+        partial = packets.groupBy(pk.utc_floor(F.col("ts"), 3600).alias("hour"), "ip_proto", "capture").agg(
             F.count(F.lit(1)).alias("packets"), F.sum(F.col("original_len").cast("bigint")).alias("bytes")
         )
-        partial = partial.withColumn("day", F.to_date("hour"))
+        partial = partial.withColumn("day", pk.utc_date(F.col("hour")))
         keys = ["day", "hour", "ip_proto", "capture"]
         fold_into_day_state(partial, f"{work}/hourly", batch_id, HOURLY_STATE_SCHEMA, keys, ["packets", "bytes"])
         records.unpersist()
@@ -257,7 +258,7 @@ def start_syn_alert_stream(files: DataFrame, work: str, min_syn: int = 100, once
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         packets = pcap.packets_from_records(pcap.decode_records(batch, "permissive"))
-        partial = pkt.syn_minute_counts(packets).withColumn("day", F.to_date("window_start"))
+        partial = pkt.syn_minute_counts(packets).withColumn("day", pk.utc_date(F.col("window_start")))
         keys = ["day", "window_start", "src_ip"]
         fold_into_day_state(partial, f"{work}/syn", batch_id, SYN_STATE_SCHEMA, keys, ["syn_only", "acked"])
 
