@@ -137,8 +137,10 @@ def mix(
     placed = ranked.join(saved(ends, "mix_ends"), names)
     here, end = F.struct("_epoch", "_range"), F.struct("_end._epoch", "_end._range")
     order = Window.partitionBy(*names, "_epoch", "_range").orderBy("_rank", "_id").rowsBetween(Window.unboundedPreceding, -1)
+    # Counting here, not in ``ranked``, reads the words of these ranges only.
     last = (
         placed.where(here == end)
+        .withColumn("_words", word_count(F.col("_doc").getField("text")).cast("double"))
         .withColumn("_before", F.coalesce(F.sum("_words").over(order), F.lit(0.0)))
         .where("_before < _end.room")
     )
