@@ -5,6 +5,7 @@ Dump lines and captures are made up for the tests.
 
 from __future__ import annotations
 
+import glob
 import struct
 
 import pytest
@@ -91,17 +92,6 @@ def test_sessions_end_after_more_than_a_minute_of_silence(spark):
     assert [(a - start, b - start, n, syn) for a, b, n, syn in found] == [(0, 119, 3, 3), (180, 240, 3, 3)]
 
 
-def test_records_across_batches(spark, monkeypatch):
-    monkeypatch.setattr(pcap, "_BYTES_PER_BATCH", 150)
-    batches = list(pcap.cut_records("a", pcap.pa.py_buffer(_capture(*range(DAY, DAY + 7))), "strict"))
-    rows = [row for batch in batches for row in batch.to_pylist()]
-    assert len(batches) > 3
-    assert [row["packet_no"] for row in rows] == [1, 2, 3, 4, 5, 6, 7, None]
-    assert [row["prev_ts_us"] for row in rows[1:7]] == [row["ts_us"] for row in rows[:6]]
-    assert {row["frame"] for row in rows[:7]} == {_tcp_frame("10.0.0.1")}
-    assert (rows[7]["status"], rows[7]["packet_count"]) == ("ok", 7)
-
-
 def test_dates_are_utc_in_any_session(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
@@ -121,11 +111,15 @@ def test_redelivered_dates_compare_only_their_own_lines(spark):
 
 
 def test_side_outputs_and_strict_validation(spark, small_dir):
-    counts = {r.reject_reason: r.line_count for r in pageview_queries.pageview_validate(spark, small_dir).collect()}
     root = spark.conf.get("spark.checkpoint.dir")
-    rejected = spark.read.parquet(f"{root}/pageview_validate/*/quarantine/data").groupBy("reject_reason").count().collect()
+    earlier = set(glob.glob(f"{root}/pageview_validate/*"))
+    counts = {r.reject_reason: r.line_count for r in pageview_queries.pageview_validate(spark, small_dir).collect()}
+    (run,) = set(glob.glob(f"{root}/pageview_validate/*")) - earlier
+    rejected = pageview_jobs.read_quarantine(spark, f"{run}/quarantine").groupBy("reject_reason").count().collect()
     assert {r.reject_reason: r["count"] for r in rejected} == {k: n for k, n in counts.items() if k != "valid"}
     with pytest.raises(Exception, match="rejected page-view line"):
         pageview_queries.pageview_validate(spark, small_dir, "strict").collect()
+    earlier = set(glob.glob(f"{root}/pcap_tolerant_scan/*"))
     whole = capture_queries.pcap_tolerant_scan(spark, small_dir).agg(F.sum("packet_count")).first()[0]
-    assert spark.read.parquet(f"{root}/pcap_tolerant_scan/*/packets").count() == whole
+    (run,) = set(glob.glob(f"{root}/pcap_tolerant_scan/*")) - earlier
+    assert spark.read.parquet(f"{run}/packets").count() == whole

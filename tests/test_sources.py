@@ -36,4 +36,4 @@ def test_command_line_programs(spark, tmp_path):
     cli.main(["endpoint-export", str(caps / "*.pcap"), str(tmp_path / "ips"), str(tmp_path / "status")])
     got = {r["ip"] for r in text_sinks.read_ip_list(spark, str(tmp_path / "ips")).collect()}
     assert got == {a for s, d, _, _ in TRAFFIC for a in (s, d)}
-    assert pcap.list_capture_paths(spark, str(caps / "*.pcap")).count() == 1
+    assert pcap.list_capture_files(spark, str(caps / "*.pcap")).count() == 1

@@ -52,11 +52,11 @@ def main(argv: list[str] | None = None) -> None:
         if args.text:
             sets = capture_jobs.text_value_sets(spark.read.parquet(args.glob))
         else:
-            files = pcap.read_capture_files(spark, args.glob)
+            files = pcap.list_capture_files(spark, args.glob)
             sets = capture_jobs.packet_value_sets(files)
         capture_jobs.run_capture_report(sets, args.work_dir, show=True)
     else:
-        files = pcap.read_capture_files(spark, args.glob)
+        files = pcap.list_capture_files(spark, args.glob)
         capture_jobs.run_endpoint_export(files, args.output, args.status_dir, args.mode)
 
 

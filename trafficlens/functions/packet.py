@@ -1,15 +1,7 @@
-"""Network-layer header fields read from raw frame bytes with Spark expressions.
-
-A record row carries its frame as ``binary`` and the file's link type.
-Every field below is a built-in expression (``substring`` on binary,
-``hex``, ``conv``, bit shifts), so decoding is code-generated in the JVM
-instead of running per packet in Python. A field is null when its bytes
-were not captured.
-
-Link layers: Ethernet (1) with up to three 802.1Q/802.1ad tags, raw IP
-(101, the version nibble picks IPv4 or IPv6) and Linux cooked capture
-(113, a 16-byte header). Network layers: IPv4, IPv6 (fixed header only)
-and ARP. Transport: TCP ports and flags, and UDP ports.
+"""Text forms and times of decoded packet fields, as Spark expressions.
+
+The fields themselves are read from the frames where a capture is decoded
+(:mod:`trafficlens.functions.headers`).
 """
 
 from __future__ import annotations
@@ -20,12 +12,6 @@ from pyspark.sql import functions as F
 ETHERTYPE_IPV4 = 2048
 ETHERTYPE_ARP = 2054
 ETHERTYPE_IPV6 = 34525
-VLAN_ETHERTYPES = (0x8100, 0x88A8, 0x9100)
-
-LINK_ETHERNET = 1
-LINK_RAW = 101
-LINK_COOKED = 113
-
 PROTO_ICMP = 1
 PROTO_TCP = 6
 PROTO_UDP = 17
@@ -34,17 +20,6 @@ PROTO_ICMPV6 = 58
 TCP_FIN, TCP_SYN, TCP_RST, TCP_PSH, TCP_ACK = 0x01, 0x02, 0x04, 0x08, 0x10
 
 
-def _has(length: Column, end: Column | int) -> Column:
-    """True when the captured frame reaches byte offset ``end`` (exclusive)."""
-    return length >= end
-
-
-def uint(frame: Column, offset: Column | int, size: int) -> Column:
-    """Big-endian unsigned integer of ``size`` bytes at 0-based ``offset`` as bigint."""
-    start = (F.lit(offset) if isinstance(offset, int) else offset) + 1
-    return F.conv(F.hex(F.substring(frame, start, F.lit(size))), 16, 10).cast("bigint")
-
-
 def dotted_quad(value: Column) -> Column:
     """Dotted-decimal text of a 32-bit address value."""
     return F.concat_ws(
@@ -75,121 +50,56 @@ def ipv6_text(address: Column) -> Column:
     """
     groups = [F.lower(F.conv(F.hex(F.substring(address, 1 + 2 * i, 2)), 16, 16)) for i in range(8)]
     padded = F.concat(F.lit(":"), F.concat_ws(":", *groups), F.lit(":"))
-    compressed = padded
-    for run in range(2, 9):
-        zeros = ":" + ":".join(["0"] * run) + ":"
-        at = F.instr(padded, zeros)
-        replaced = F.concat(F.substring(padded, F.lit(1), at - 1), F.lit("::"), F.substring(padded, at + len(zeros), F.lit(1 << 20)))
-        # Longer runs are tried last so that they win; instr finds the leftmost.
-        compressed = F.when(at > 0, replaced).otherwise(compressed)
-    head = F.when(compressed.startswith("::"), compressed).otherwise(F.substring(compressed, 2, 1 << 20))
-    return F.when(head.endswith("::"), head).otherwise(F.regexp_replace(head, ":$", ""))
-
-
-def mac_text(frame: Column, offset: Column) -> Column:
-    """Six bytes as lower-case two-digit hex joined by ``:``."""
-    return F.regexp_replace(F.lower(F.hex(F.substring(frame, offset + 1, F.lit(6)))), "(..)(?!$)", "$1:")
-
-
-def decode_packets(records: DataFrame) -> DataFrame:
-    """Adds the decoded header fields to packet records.
-
-    Input columns: capture, packet_no, ts_us, captured_len, original_len,
-    link_type, snaplen, frame. Output adds ts, ether_type, l3_offset,
-    src_ip, dst_ip (IPv4 dotted text), src_ip_value, dst_ip_value (32-bit),
-    ip_proto, ip_header_len, ip_total_len, ip_id, more_fragments,
-    fragment_offset, src_ip6_bytes, dst_ip6_bytes (16 raw bytes), src_ip6,
-    dst_ip6 (IPv6 text), src_port, dst_port, tcp_flags and
-    the ARP fields arp_op, arp_sender_mac, arp_sender_ip, arp_target_ip.
-    """
-    frame = F.col("frame")
-    length = F.length(frame)
-    link = F.col("link_type")
 
-    def is_vlan(offset: int) -> Column:
-        return _has(length, offset + 2) & uint(frame, offset, 2).isin(*VLAN_ETHERTYPES)
+    def shortened(text: Column, zeros: str) -> Column:
+        at = F.instr(text, zeros)
+        return F.concat(F.substring(text, F.lit(1), at - 1), F.lit("::"), F.substring(text, at + len(zeros), F.lit(1 << 20)))
 
-    # Stacked 802.1Q/802.1ad tags before the Ethernet type, counted once
-    # per row in its own column so that the offsets below refer to it.
-    tag_count = (
-        F.when(~is_vlan(12), F.lit(0)).when(~is_vlan(16), F.lit(1)).when(~is_vlan(20), F.lit(2)).otherwise(F.lit(3))
-    )
-    records = records.select("*", F.when(link == LINK_ETHERNET, tag_count).otherwise(F.lit(0)).alias("_vlan_tags"))
-    tags = F.col("_vlan_tags")
-    eth_type_at = F.lit(12) + tags * 4
-    ethernet_type = F.when(_has(length, eth_type_at + 2), uint(frame, eth_type_at, 2))
-    version = F.shiftright(uint(frame, 0, 1), 4)
-    raw_type = F.when(_has(length, 1), F.when(version == 4, F.lit(ETHERTYPE_IPV4)).when(version == 6, F.lit(ETHERTYPE_IPV6)))
-    cooked_type = F.when(_has(length, 16), uint(frame, 14, 2))
-
-    with_l3 = records.select(
-        "*",
-        F.timestamp_micros("ts_us").alias("ts"),
-        F.when(link == LINK_ETHERNET, ethernet_type)
-        .when(link == LINK_RAW, raw_type)
-        .when(link == LINK_COOKED, cooked_type)
-        .cast("int")
-        .alias("ether_type"),
-        F.when(link == LINK_ETHERNET, F.lit(14) + tags * 4)
-        .when(link == LINK_RAW, F.lit(0))
-        .when(link == LINK_COOKED, F.lit(16))
-        .cast("int")
-        .alias("l3_offset"),
-    )
+    def compress(text: Column) -> Column:
+        """The first of the longest runs of zeros replaced, longer ones tried before shorter ones."""
+        result = text
+        for run in range(2, 9):
+            zeros = ":" + ":".join(["0"] * run) + ":"
+            result = F.when(F.contains(text, F.lit(zeros)), shortened(text, zeros)).otherwise(result)
+        return result
 
-    l3 = F.col("l3_offset")
-    ether = F.col("ether_type")
-    ipv4 = ether == ETHERTYPE_IPV4
-    ipv6 = ether == ETHERTYPE_IPV6
-    arp = ether == ETHERTYPE_ARP
-    ipv4_header = ipv4 & _has(length, l3 + 20)
-    src_value = F.when(ipv4_header, uint(frame, l3 + 12, 4))
-    dst_value = F.when(ipv4_header, uint(frame, l3 + 16, 4))
-    flags_fragment = F.when(ipv4 & _has(length, l3 + 8), uint(frame, l3 + 6, 2))
-    arp_body = arp & _has(length, l3 + 28) & (uint(frame, l3 + 4, 1) == 6) & (uint(frame, l3 + 5, 1) == 4)
-
-    with_l3 = with_l3.select(
-        "*",
-        src_value.alias("src_ip_value"),
-        dst_value.alias("dst_ip_value"),
-        F.when(ipv4 & _has(length, l3 + 10), uint(frame, l3 + 9, 1))
-        .when(ipv6 & _has(length, l3 + 7), uint(frame, l3 + 6, 1))
-        .cast("int")
-        .alias("ip_proto"),
-        F.when(ipv4 & _has(length, l3 + 1), uint(frame, l3, 1).bitwiseAND(15) * 4).cast("int").alias("ip_header_len"),
-        F.when(ipv4 & _has(length, l3 + 4), uint(frame, l3 + 2, 2)).cast("int").alias("ip_total_len"),
-        F.when(ipv4 & _has(length, l3 + 6), uint(frame, l3 + 4, 2)).cast("int").alias("ip_id"),
-        (F.shiftright(flags_fragment, 13).bitwiseAND(1) == 1).alias("more_fragments"),
-        flags_fragment.bitwiseAND(0x1FFF).cast("int").alias("fragment_offset"),
-        F.when(ipv6 & _has(length, l3 + 24), F.substring(frame, l3 + 9, F.lit(16))).alias("src_ip6_bytes"),
-        F.when(ipv6 & _has(length, l3 + 40), F.substring(frame, l3 + 25, F.lit(16))).alias("dst_ip6_bytes"),
-        F.when(arp & _has(length, l3 + 8), uint(frame, l3 + 6, 2)).cast("int").alias("arp_op"),
-        F.when(arp_body, mac_text(frame, l3 + 8)).alias("arp_sender_mac"),
-        F.when(arp_body, dotted_quad(uint(frame, l3 + 14, 4))).alias("arp_sender_ip"),
-        F.when(arp_body, dotted_quad(uint(frame, l3 + 24, 4))).alias("arp_target_ip"),
-    )
+    # As lambdas over arrays of one text, both steps name it without repeating its expression.
+    steps = F.transform(F.array(padded), compress)
+    trimmed = F.transform(steps, lambda text: F.regexp_replace(text, "^:(?!:)|(?<!:):$", ""))
+    return F.when(address.isNotNull(), F.get(trimmed, F.lit(0)))
 
-    # Transport header: after the IPv4 options of a first (or only)
-    # fragment, or right after the fixed IPv6 header.
-    proto = F.col("ip_proto")
-    with_l4 = with_l3.select(
-        "*",
-        F.when(ipv4 & (F.col("fragment_offset") == 0) & (F.col("ip_header_len") >= 20), l3 + F.col("ip_header_len"))
-        .when(ipv6, l3 + 40)
-        .alias("l4_offset"),
-    )
-    l4 = F.col("l4_offset")
-    ports_known = proto.isin(PROTO_TCP, PROTO_UDP) & _has(length, l4 + 4)
-    return with_l4.select(
+
+def mac_text(value: Column) -> Column:
+    """A 48-bit hardware address as lower-case two-digit hex joined by ``:``."""
+    return F.regexp_replace(F.lpad(F.lower(F.hex(value)), 12, "0"), "(..)(?!$)", "$1:")
+
+
+def with_text_fields(packets: DataFrame) -> DataFrame:
+    """Adds to decoded packets their time, addresses as text, and lengths as ints.
+
+    Only the columns that a query uses are computed.
+    """
+
+    def ipv4(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), dotted_quad(F.col(name)))
+
+    def as_int(name: str) -> Column:
+        """Lengths are unsigned; those beyond the range of an int become its largest value."""
+        return F.least(F.col(name), F.lit(2**31 - 1)).cast("int")
+
+    return packets.select(
         "*",
-        F.when(F.col("src_ip_value").isNotNull(), dotted_quad(F.col("src_ip_value"))).alias("src_ip"),
-        F.when(F.col("dst_ip_value").isNotNull(), dotted_quad(F.col("dst_ip_value"))).alias("dst_ip"),
-        F.when(ports_known, uint(frame, l4, 2)).cast("int").alias("src_port"),
-        F.when(ports_known, uint(frame, l4 + 2, 2)).cast("int").alias("dst_port"),
-        F.when((proto == PROTO_TCP) & _has(length, l4 + 14), uint(frame, l4 + 13, 1)).cast("int").alias("tcp_flags"),
+        F.timestamp_micros("ts_us").alias("ts"),
+        as_int("captured_bytes").alias("captured_len"),
+        as_int("original_bytes").alias("original_len"),
+        ipv4("src_ip_value").alias("src_ip"),
+        ipv4("dst_ip_value").alias("dst_ip"),
         ipv6_text(F.col("src_ip6_bytes")).alias("src_ip6"),
         ipv6_text(F.col("dst_ip6_bytes")).alias("dst_ip6"),
-    ).drop("_vlan_tags")
+        mac_text(F.col("arp_sender_mac_value")).alias("arp_sender_mac"),
+        ipv4("arp_sender_ip_value").alias("arp_sender_ip"),
+        ipv4("arp_target_ip_value").alias("arp_target_ip"),
+    )
 
 
 def utc_floor(ts: Column, seconds: int) -> Column:

@@ -257,6 +257,39 @@ def top_articles_per_wiki(records: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("wiki_code", "rank", "article_title", "views")
 
 
+def trending_articles(records: DataFrame, k: int = 10, days: int = 7) -> DataFrame:
+    """Per date and wiki, the ``k`` articles whose views rose most above their mean of the ``days`` before.
+
+    ``records`` has one row per record key and ``view_date``. A date on which
+    an article has no record counts as no views. Only dates whose ``days``
+    preceding dates all have records are reported.
+    """
+    article = ["wiki_code", "article_title"]
+    views = F.sum(F.col("daily_total").cast("bigint")).alias("views")
+    daily = records.groupBy("view_date", *article).agg(views)
+    # Totals below zero lower the mean of the dates after them, so an article can
+    # rise on a date without records. Such dates get a row of their own.
+    followers = F.when(F.col("views") < 0, F.sequence(F.lit(0), F.lit(days))).otherwise(F.array(F.lit(0)))
+    daily = daily.select("*", F.explode(followers).alias("_later")).groupBy(F.date_add("view_date", F.col("_later")).alias("view_date"), *article)
+    daily = daily.agg(F.sum(F.when(F.col("_later") == 0, F.col("views")).otherwise(0)).alias("views"))
+
+    dates = records.select("view_date").distinct()
+    after = F.explode(F.sequence(F.date_add("view_date", 1), F.date_add("view_date", days))).alias("view_date")
+    complete = dates.select(after).groupBy("view_date").count().where(F.col("count") == days).join(dates, "view_date", "left_semi")
+
+    before = Window.partitionBy(*article).orderBy(F.unix_date("view_date")).rangeBetween(-days, -1)
+    earlier = F.coalesce(F.sum("views").over(before), F.lit(0))
+    # Multiplied by the number of days, rises stay whole numbers and compare exactly.
+    rising = daily.withColumn("_earlier", earlier).withColumn("_rise", F.col("views") * days - F.col("_earlier"))
+    rising = rising.where(F.col("_rise") > 0).join(complete, "view_date", "left_semi")
+    order = [F.desc("_rise"), F.asc("article_title")]
+    ranked = top_k_within(rising, ["view_date", "wiki_code"], order, k, spread_col="article_title")
+    return ranked.select(
+        "view_date", "wiki_code", "rank", "article_title", "views",
+        (F.col("_earlier") / days).alias("baseline"), (F.col("_rise") / days).alias("rise"),
+    )
+
+
 def article_daily_views(records: DataFrame) -> DataFrame:
     """``(wiki_code, article_title, view_date, views, tag_count)`` for dated records.
 

@@ -18,12 +18,14 @@ that show it, which needs one row per capture and protocol.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from trafficlens.functions import packet as pk
+from trafficlens.functions import payloads
 from trafficlens.functions import text as tx
+from trafficlens.operators import connections as cn
 from trafficlens.operators import mentions as mn
 from trafficlens.operators import packets as pkt
 from trafficlens.session import new_work_folder
@@ -36,15 +38,18 @@ KIND_STATUS = "status"
 SETS_DDL = "kind string, capture string, value string, status string, packet_count bigint"
 
 
-def packet_value_sets(files: DataFrame) -> DataFrame:
-    """Value sets and file statuses of capture files, in the layout of :data:`SETS_DDL`, decoding permissively.
+def packet_values(files: DataFrame, with_payloads: bool = False, formats: tuple[str, ...] = (pcap.PCAP,)) -> DataFrame:
+    """Distinct ``(kind, capture, value)`` of capture files, decoding permissively.
 
     A capture's addresses are the IPv4 header addresses of its IPv4 packets
     and the sender and target addresses of its ARP packets; its protocols
     are the names of the IP protocol numbers (TCP, UDP, ICMP for ICMP and
-    ICMPv6).
+    ICMPv6). ``with_payloads`` adds what patterns find in the names,
+    addresses and object ids of DNS and SNMP messages over UDP, which a text
+    decoder prints too.
     """
-    packets = pcap.read_packets(files, "permissive")
+    ports = (payloads.DNS_PORT, *payloads.SNMP_PORTS) if with_payloads else ()
+    packets = pcap.read_packets(files, "permissive", formats, ports)
     ipv4 = (F.col("ether_type") == pk.ETHERTYPE_IPV4) & F.col("src_ip").isNotNull()
     addresses = F.filter(
         F.array(
@@ -55,19 +60,23 @@ def packet_value_sets(files: DataFrame) -> DataFrame:
         ),
         lambda a: a.isNotNull(),
     )
-    values = packets.select(
-        "capture",
-        F.explode(
-            F.array_union(
-                F.transform(addresses, lambda a: F.struct(F.lit(KIND_IP).alias("kind"), a.alias("value"))),
-                F.filter(
-                    F.array(F.struct(F.lit(KIND_PROTOCOL).alias("kind"), pk.protocol_name(F.col("ip_proto")).alias("value"))),
-                    lambda p: p["value"].isNotNull(),
-                ),
-            )
-        ).alias("_v"),
-    ).select("_v.kind", "capture", "_v.value")
-    sets = values.distinct().select(
+
+    def tagged(kind: str, values: Column) -> Column:
+        return F.transform(values, lambda value: F.struct(F.lit(kind).alias("kind"), value.alias("value")))
+
+    found = [tagged(KIND_IP, addresses), tagged(KIND_PROTOCOL, F.array_compact(F.array(pk.protocol_name(F.col("ip_proto")))))]
+    if with_payloads:
+        service = F.when(F.col("src_port").isin(*ports), F.col("src_port")).otherwise(F.col("dst_port"))
+        packets = packets.withColumn("texts", F.array_join(payloads.payload_texts("payload", service), "\n"))
+        texts = F.coalesce("texts", F.lit(""))
+        found += [tagged(KIND_IP, tx.ip_matches(texts)), tagged(KIND_PROTOCOL, tx.protocol_matches(texts))]
+    values = packets.select("capture", F.explode(F.array_distinct(F.concat(*found))).alias("_v"))
+    return values.select("_v.kind", "capture", "_v.value").distinct()
+
+
+def packet_value_sets(files: DataFrame, with_payloads: bool = False) -> DataFrame:
+    """Value sets (:func:`packet_values`) and file statuses of capture files, in the layout of :data:`SETS_DDL`."""
+    sets = packet_values(files, with_payloads).select(
         "kind", "capture", "value", F.lit(None).cast("string").alias("status"), F.lit(None).cast("bigint").alias("packet_count")
     )
     status = pcap.capture_status(files).select(
@@ -144,12 +153,99 @@ def capture_report_job(spark: SparkSession, folder: str, show: bool = True) -> D
     return run_capture_report(sets, new_work_folder(spark, "capture_report"), show)
 
 
+def printed_capture_report_job(spark: SparkSession, folder: str, show: bool = True) -> DataFrame:
+    """The capture report from binary captures, with all addresses that a text decoder would print.
+
+    Besides header and ARP addresses these are the answers of DNS messages
+    and dotted quads within names and SNMP object ids.
+    """
+    sets = packet_value_sets(tables.capture_files(spark, folder), with_payloads=True)
+    return run_capture_report(sets, new_work_folder(spark, "printed_capture_report"), show)
+
+
 def capture_text_report_job(spark: SparkSession, folder: str, show: bool = True) -> DataFrame:
     """The capture report from the decoded text dumps of a data folder."""
     sets = text_value_sets(tables.capture_dumps(spark, folder))
     return run_capture_report(sets, new_work_folder(spark, "capture_text_report"), show)
 
 
+# Audit of decoded text against the captures it came from.
+
+
+def audit_capture_text(files: DataFrame, dumps: DataFrame, work: str) -> DataFrame:
+    """Compares the addresses of captures with those in their decoded text, one row per capture on either side.
+
+    ``status`` is ``no_text``, ``no_binary``, ``same`` or ``differs``, and
+    ``missing_lines`` counts the gaps in the text's line numbers. The
+    addresses that only one side holds are written to
+    ``{work}/one_sided`` as ``(capture, ip, side)``.
+    """
+    spark = files.sparkSession
+    found = packet_values(files, with_payloads=True, formats=pcap.ALL_FORMATS).where(F.col("kind") == KIND_IP)
+    binary = found.select("capture", F.col("value").alias("ip"), F.lit(True).alias("in_binary"), F.lit(False).alias("in_text"))
+    text = mn.text_addresses(dumps).select("capture", "ip", F.lit(False).alias("in_binary"), F.lit(True).alias("in_text"))
+    either = binary.unionByName(text).groupBy("capture", "ip").agg(F.bool_or("in_binary").alias("in_binary"), F.bool_or("in_text").alias("in_text"))
+    either.write.parquet(f"{work}/addresses")
+    either = spark.read.schema(either.schema).parquet(f"{work}/addresses")
+
+    listed = files.select(F.col("path").alias("capture"), F.lit(True).alias("has_binary")).distinct()
+    lines = dumps.where(F.col("line_no") >= 1).select("capture", "line_no").distinct().groupBy("capture")
+    texts = dumps.select("capture").distinct().join(
+        lines.agg((F.max("line_no") - F.count(F.lit(1))).alias("missing_lines")), "capture", "left"
+    )
+    texts = texts.select("capture", F.coalesce("missing_lines", F.lit(0)).alias("missing_lines"))
+    captures = listed.join(texts, "capture", "full")
+
+    both = captures.where(F.col("has_binary") & F.col("missing_lines").isNotNull())
+    side = F.when(F.col("in_binary"), "binary").otherwise("text").alias("side")
+    one_sided = either.where(F.col("in_binary") != F.col("in_text")).join(both, "capture", "left_semi")
+    one_sided.select("capture", "ip", side).write.parquet(f"{work}/one_sided")
+
+    b, t = F.col("in_binary"), F.col("in_text")
+    counts = either.groupBy("capture").agg(
+        F.count_if(b).alias("b"), F.count_if(t).alias("t"), F.count_if(b & ~t).alias("only_b"), F.count_if(t & ~b).alias("only_t")
+    )
+    has_binary, has_text = F.col("has_binary").isNotNull(), F.col("missing_lines").isNotNull()
+
+    def count(name: str, where: Column) -> Column:
+        return F.when(where, F.coalesce(name, F.lit(0)))
+
+    only_b, only_t = count("only_b", has_binary & has_text), count("only_t", has_binary & has_text)
+    return captures.join(counts, "capture", "left").select(
+        "capture",
+        F.when(~has_text, "no_text").when(~has_binary, "no_binary").when(only_b + only_t == 0, "same").otherwise("differs").alias("status"),
+        count("b", has_binary).alias("binary_ips"), count("t", has_text).alias("text_ips"),
+        only_b.alias("only_binary"), only_t.alias("only_text"), "missing_lines",
+    )
+
+
+def capture_text_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_folder(spark, "capture_text_audit")
+    return audit_capture_text(tables.trace_files(spark, folder), tables.trace_dumps(spark, folder), work)
+
+
+# Traffic by name.
+
+
+def run_domain_traffic(files: DataFrame, work: str) -> DataFrame:
+    """Packets and bytes per domain name over ``files``; see :func:`trafficlens.operators.connections.domain_traffic`.
+
+    The captures are decoded once, into a table below ``work``.
+    """
+    packets = pcap.decode(files, "permissive", pcap.ALL_FORMATS, (payloads.DNS_PORT,))
+    packets = packets.select(
+        "capture", "packet_no", "ts_us", "src_ip_value", "dst_ip_value", "ip_proto", "src_port", "dst_port", "original_bytes", "payload"
+    )
+    packets.write.parquet(f"{work}/packets")
+    stored_packets = files.sparkSession.read.schema(packets.schema).parquet(f"{work}/packets")
+    answers = cn.dns_answers(stored_packets.withColumn("ts", F.timestamp_micros("ts_us")))
+    return cn.domain_traffic(stored_packets.drop("payload"), answers)
+
+
+def domain_traffic_job(spark: SparkSession, folder: str) -> DataFrame:
+    return run_domain_traffic(tables.trace_files(spark, folder), new_work_folder(spark, "domain_traffic"))
+
+
 # Address export.
 
 
@@ -174,8 +270,8 @@ def endpoint_ip_export_job(spark: SparkSession, folder: str, mode: str = "strict
 def ip_list_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the endpoint addresses of a data folder's captures as text and reads them back."""
     output = f"{new_work_folder(spark, 'ip_list_sink')}/ip_list"
-    records = pcap.decode_records(tables.capture_files(spark, folder), "permissive")
-    text_sinks.write_ip_list(pkt.endpoint_ips(pkt.ipv4_packets(pcap.packets_from_records(records))), output)
+    packets = pcap.read_packets(tables.capture_files(spark, folder), "permissive")
+    text_sinks.write_ip_list(pkt.endpoint_ips(pkt.ipv4_packets(packets)), output)
     return text_sinks.read_ip_list(spark, output)
 
 

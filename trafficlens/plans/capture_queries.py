@@ -1,9 +1,8 @@
 """Capture queries over a data folder's ``capture_files`` and ``capture_dumps`` tables.
 
-Binary captures are cut into records once per plan by
-:func:`trafficlens.sources.pcap.decode_records` (permissive, so damaged
-files give what was read before the damage) and decoded with built-in
-expressions. Text queries work on the decoded dump lines with regular
+Binary captures are decoded where they are read
+(:mod:`trafficlens.sources.pcap`), permissively, so damaged files give what
+was read before the damage. Text queries work on the decoded dump lines with regular
 expressions that run in the JVM.
 """
 
@@ -12,15 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficlens.operators import connections as cn
 from trafficlens.operators import mentions as mn
 from trafficlens.operators import packets as pkt
 from trafficlens.functions import packet as pk
+from trafficlens.functions import payloads
 from trafficlens.session import new_work_folder
 from trafficlens.sources import pcap, tables
 
 
 def _packets(spark: SparkSession, folder: str, mode: str = "permissive") -> DataFrame:
-    return pcap.packets_from_records(pcap.decode_records(tables.capture_files(spark, folder), mode))
+    return pcap.read_packets(tables.capture_files(spark, folder), mode)
 
 
 def _dumps(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +116,7 @@ def distinct_ips_per_capture(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct addresses per capture from packet headers and from decoded text, side by side."""
     zero = F.lit(0).cast("bigint")
     files = tables.capture_files(spark, folder)
-    header = pkt.header_ips_per_capture(pcap.packets_from_records(pcap.decode_records(files, "permissive")))
+    header = pkt.header_ips_per_capture(pcap.read_packets(files, "permissive"))
     header_all = (
         files.select(F.col("path").alias("capture"))
         .join(header, "capture", "left")
@@ -127,6 +128,38 @@ def distinct_ips_per_capture(spark: SparkSession, folder: str) -> DataFrame:
     return header_all.join(text_all, "capture", "full").select("capture", "header_ips", "text_ips")
 
 
+# Captures of whole conversations, classic or pcapng.
+
+
+def _trace_packets(spark: SparkSession, folder: str, payload_ports: tuple[int, ...] = ()) -> DataFrame:
+    return pcap.read_packets(tables.trace_files(spark, folder), "permissive", pcap.ALL_FORMATS, payload_ports)
+
+
+def pcapng_packets_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per packet of every pcapng capture; files of other formats give none."""
+    packets = pcap.read_packets(tables.trace_files(spark, folder), "permissive", (pcap.PCAPNG,))
+    return packets.select(
+        "capture", "packet_no", "interface_id", "ts", "ether_type", "src_ip", "dst_ip", "ip_proto",
+        F.col("captured_bytes").alias("captured_len"), F.col("original_bytes").alias("original_len"),
+    )
+
+
+def dns_answer_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every IPv4 address in the answers of DNS responses, with the name asked for and the record's own."""
+    answers = cn.dns_answers(_trace_packets(spark, folder, (payloads.DNS_PORT,)))
+    return answers.select("capture", "packet_no", "answer_no", "ts", "query_name", "record_name", "ip", "ttl")
+
+
+def dns_lookup_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcomes and response times of DNS lookups per domain name."""
+    return cn.dns_lookups(_trace_packets(spark, folder, (payloads.DNS_PORT,)))
+
+
+def tcp_handshake_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Answered and completed TCP connection attempts per server and port."""
+    return cn.tcp_handshakes(_trace_packets(spark, folder))
+
+
 # Decoded text.
 
 

@@ -1,305 +1,236 @@
-"""Classic pcap capture files as Spark tables.
-
-A classic pcap file is a 24-byte file header followed by records, each a
-16-byte record header and the captured frame bytes. There is no sync
-marker, so a file can only be cut into records by walking it from the
-start; a file is therefore the unit of parallelism. The walk is the only
-Python in the capture path and runs inside Arrow batches
-(``mapInArrow``). It emits one row per record with the raw frame, plus one
-status row per file. Header fields are then read from the frame bytes with
-built-in Spark expressions (:mod:`trafficlens.functions.packet`), so they
-are code-generated in the JVM.
+"""Capture files as Spark tables of packets.
+
+A task reads the captures of its own part of the input, cuts them into
+packets and takes the header fields out of the frames
+(:mod:`trafficlens.functions.headers`). Frames never leave the task: what
+reaches Spark are numbers, so no exchange carries the content of a file.
+
+The input of every function is a table of files with a column ``path``. If it
+has a column ``content`` too, that is read; otherwise the file itself is, a
+bounded piece at a time, so files may be larger than a table cell or a
+worker's memory (:func:`list_capture_files`).
 
 File statuses:
 
 ``ok``          a complete file, header-only files included;
 ``truncated``   ends inside a record header or body; earlier records are kept;
 ``empty``       shorter than the 24-byte file header;
-``unsupported`` a pcapng file, or a link type other than Ethernet (1),
-                raw IP (101) or Linux cooked (113);
+``unsupported`` a pcapng file where only classic captures are asked for, or a
+                link type other than Ethernet (1), raw IP (101) or Linux
+                cooked (113);
 ``invalid``     any other leading bytes.
 """
 
 from __future__ import annotations
 
-import struct
 import sys
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from trafficlens.functions import headers
 from trafficlens.functions import packet as pk
+from trafficlens.sources import capture_records, files
+from trafficlens.sources.capture_records import NO_TIME, PCAP, PCAPNG, Packets, Summary, open_capture
 
-# The record cutter below is the one piece of Python that runs on
-# executors. Shipping this module's functions by value lets the executors
-# run it without the package being installed on them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-STATUS_OK = "ok"
-STATUS_TRUNCATED = "truncated"
-STATUS_EMPTY = "empty"
-STATUS_UNSUPPORTED = "unsupported"
-STATUS_INVALID = "invalid"
-
-SUPPORTED_LINK_TYPES = (1, 101, 113)
+# Shipping these modules' functions by value lets executors run them without
+# the package being installed there.
+for _module in (sys.modules[__name__], capture_records, files, headers):
+    cloudpickle.register_pickle_by_value(_module)
 
-FILE_HEADER_BYTES = 24
-RECORD_HEADER_BYTES = 16
+ALL_FORMATS = (PCAP, PCAPNG)
 
-_MAX_INT = 2**31 - 1
-
-# Magic numbers as read little-endian from the first four bytes: the two
-# classic pcap forms (micro- and nanosecond timestamps) in either byte
-# order, and the pcapng section header block.
-_MAGIC = {
-    0xA1B2C3D4: ("<", 1000),
-    0xA1B23C4D: ("<", 1),
-    0xD4C3B2A1: (">", 1000),
-    0x4D3CB2A1: (">", 1),
-}
-_PCAPNG_MAGIC = 0x0A0D0D0A
-
-RECORD_SCHEMA = pa.schema(
+PACKET_SCHEMA = pa.schema(
     [
         ("capture", pa.string()),
         ("packet_no", pa.int64()),
+        ("interface_id", pa.int64()),
         ("ts_us", pa.int64()),
         ("prev_ts_us", pa.int64()),
-        ("captured_len", pa.int32()),
-        ("original_len", pa.int32()),
+        ("captured_bytes", pa.int64()),
+        ("original_bytes", pa.int64()),
         ("link_type", pa.int32()),
-        ("snaplen", pa.int64()),
-        ("frame", pa.binary()),
+        *headers.NUMBER_FIELDS.items(),
+        *((name, pa.binary()) for name in headers.BINARY_FIELDS),
+    ]
+)
+STATUS_SCHEMA = pa.schema(
+    [
+        ("capture", pa.string()),
         ("status", pa.string()),
         ("packet_count", pa.int64()),
+        ("captured_total", pa.int64()),
+        ("good_bytes", pa.int64()),
+        ("link_type", pa.int32()),
+        ("snaplen", pa.int64()),
     ]
 )
 
-RECORD_DDL = (
-    "capture string, packet_no bigint, ts_us bigint, prev_ts_us bigint, captured_len int, original_len int, "
-    "link_type int, snaplen bigint, frame binary, status string, packet_count bigint"
-)
-
-# An Arrow batch of records ends at whichever limit comes first.
-_ROWS_PER_BATCH = 4096
-_BYTES_PER_BATCH = 16 * 1024 * 1024
-
 # How damaged or unsupported files are handled: fail the job, leave the
 # whole file out (its status row still reports it), or keep the records
 # read before the damage.
 DECODE_MODES = ("strict", "skip", "permissive")
 
+_MAX_INT = 2**31 - 1
+
 
 class CaptureDecodeError(ValueError):
     """A capture file that strict decoding cannot accept."""
 
 
-def _file_layout(data: memoryview) -> tuple[str, str | None, int, int, int]:
-    """(status, byte order, nanoseconds per timestamp unit, link type, snaplen) of a file header."""
-    if len(data) < FILE_HEADER_BYTES:
-        return STATUS_EMPTY, None, 0, -1, -1
-    (magic,) = struct.unpack_from("<I", data, 0)
-    if magic == _PCAPNG_MAGIC:
-        return STATUS_UNSUPPORTED, None, 0, -1, -1
-    if magic not in _MAGIC:
-        return STATUS_INVALID, None, 0, -1, -1
-    order, unit_ns = _MAGIC[magic]
-    snaplen, link_type = struct.unpack_from(order + "II", data, 16)
-    if link_type not in SUPPORTED_LINK_TYPES:
-        return STATUS_UNSUPPORTED, order, unit_ns, link_type, snaplen
-    return STATUS_OK, order, unit_ns, link_type, snaplen
-
-
-def _as_int(value: int) -> int:
-    """Header values are unsigned; those beyond the range of an int column become its largest value."""
-    return min(value, 2**31 - 1)
-
-
-def _walk(data: memoryview, order: str) -> tuple[np.ndarray, str]:
-    """Where each whole record starts, closed by the end of the last one, and the file's status."""
-    length = struct.Struct(order + "I")
-    starts = array("q")
-    pos, end = FILE_HEADER_BYTES, len(data)
-    status = STATUS_OK
-    while True:
-        starts.append(pos)
-        if pos == end:
-            break
-        body = pos + RECORD_HEADER_BYTES
-        # The captured length is the third field of a record header.
-        if body > end or length.unpack_from(data, pos + 8)[0] > end - body:
-            status = STATUS_TRUNCATED
-            break
-        pos = body + length.unpack_from(data, pos + 8)[0]
-    return np.frombuffer(starts, np.int64), status
-
-
-def _record_batches(
-    path: str, content: pa.Buffer, starts: np.ndarray, order: str, unit_ns: int, link_type: int, snaplen: int
-) -> Iterator[pa.RecordBatch]:
-    """The records that begin at ``starts[:-1]``, cut and decoded a batch at a time."""
-    raw = np.frombuffer(content, np.uint8)
-    total = len(starts) - 1
-    first, previous_us = 0, None
-    while first < total:
-        within = int(np.searchsorted(starts, starts[first] + _BYTES_PER_BATCH, "right")) - 1
-        last = min(total, first + _ROWS_PER_BATCH, max(first + 1, within))
-        rows = last - first
-        heads = starts[first:last]
-        fields = raw[heads[:, None] + np.arange(RECORD_HEADER_BYTES)].view(order + "u4").astype(np.int64)
-        times = fields[:, 0] * 1_000_000 + fields[:, 1] * unit_ns // 1000
-        # Headers and frames follow each other without gaps, so the file
-        # itself serves as an Arrow column in which every second value is a frame.
-        offsets = np.empty(2 * rows + 1, np.int32)
-        offsets[0::2] = starts[first : last + 1]
-        offsets[1::2] = heads + RECORD_HEADER_BYTES
-        pieces = pa.Array.from_buffers(pa.binary(), 2 * rows, [None, pa.py_buffer(offsets), content])
-        columns = {
-            "capture": pa.repeat(path, rows),
-            "packet_no": np.arange(first + 1, last + 1),
-            "ts_us": times,
-            "prev_ts_us": pa.array([previous_us, *times[:-1].tolist()], pa.int64()),
-            "captured_len": fields[:, 2].astype(np.int32),
-            # Lengths are unsigned; those beyond the range of the column become its largest value.
-            "original_len": np.minimum(fields[:, 3], _MAX_INT).astype(np.int32),
-            "link_type": np.full(rows, link_type, np.int32),
-            "snaplen": np.full(rows, snaplen, np.int64),
-            "frame": pieces.take(pa.array(np.arange(1, 2 * rows, 2))),
-            "status": pa.nulls(rows, pa.string()),
-            "packet_count": pa.nulls(rows, pa.int64()),
-        }
-        yield pa.RecordBatch.from_arrays([pa.array(columns[name]) for name in RECORD_SCHEMA.names], schema=RECORD_SCHEMA)
-        first, previous_us = last, int(times[-1])
-
-
-def cut_records(path: str | None, content: pa.Buffer, mode: str) -> Iterator[pa.RecordBatch]:
-    """One row per whole record of a capture file, then a status row.
-
-    ``strict`` raises on a file that is not a complete supported capture;
-    ``skip`` emits no record of such a file, only its status row;
-    ``permissive`` keeps the records read before any damage; ``status``
-    reads record lengths only and emits the status row alone.
-    """
-    data = memoryview(content)
-    status, order, unit_ns, link_type, snaplen = _file_layout(data)
-    count = 0
-    if status == STATUS_OK:
-        starts, status = _walk(data, order)
-        count = len(starts) - 1
-    if mode == "strict" and status != STATUS_OK:
-        raise CaptureDecodeError(f"capture {path!r} is {status}")
-    if count and (mode in ("strict", "permissive") or (mode == "skip" and status == STATUS_OK)):
-        yield from _record_batches(path, content, starts, order, unit_ns, link_type, snaplen)
-    file_row = {
-        "capture": path,
-        "link_type": min(link_type, _MAX_INT) if link_type >= 0 else None,
-        "snaplen": snaplen if snaplen >= 0 else None,
-        "status": status,
-        "packet_count": count,
+def _read(path: str, content: pa.Scalar | None) -> files.HeldBytes | files.StoredBytes:
+    if content is None:
+        return files.StoredBytes(path)
+    return files.HeldBytes(content.as_buffer() if content.is_valid else pa.py_buffer(b""))
+
+
+def summarise(source: files.HeldBytes | files.StoredBytes, formats: tuple[str, ...]) -> Summary:
+    """A file's status and sizes, from record lengths alone."""
+    summary, packets = open_capture(source, formats)
+    for _ in packets:
+        pass
+    return summary
+
+
+def _packet_batch(path: str, packets: Packets, before: int, previous_us: int, ports: tuple[int, ...]) -> pa.RecordBatch:
+    """One row per packet; ``before`` packets come earlier in the file, the last of them at ``previous_us``."""
+    rows = len(packets.starts)
+    frames = headers.Frames(packets.data, packets.starts, packets.sizes)
+    earlier = np.concatenate(([previous_us], packets.time_us[:-1]))
+    columns = {
+        "capture": pa.repeat(pa.scalar(path, pa.string()), rows),
+        "packet_no": np.arange(before + 1, before + rows + 1),
+        "interface_id": packets.interface,
+        "ts_us": pa.array(packets.time_us, mask=packets.time_us == NO_TIME),
+        "prev_ts_us": pa.array(earlier, mask=earlier == NO_TIME),
+        "captured_bytes": packets.captured,
+        "original_bytes": packets.original,
+        "link_type": packets.link.astype(np.int32),
+        **headers.header_columns(frames, packets.link, ports),
     }
-    yield pa.RecordBatch.from_pylist([file_row], schema=RECORD_SCHEMA)
+    return pa.RecordBatch.from_arrays([pa.array(columns[name]) for name in PACKET_SCHEMA.names], schema=PACKET_SCHEMA)
 
 
-def _record_cutter(mode: str):
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch.column(0), batch.column(1)):
-                yield from cut_records(path.as_py(), content.as_buffer() if content.is_valid else pa.py_buffer(b""), mode)
+def read_capture(path: str, content: pa.Scalar | None, mode: str, formats: tuple[str, ...], ports: tuple[int, ...] = ()) -> Iterator[pa.RecordBatch]:
+    """The packets of one capture; ``mode`` is one of :data:`DECODE_MODES`."""
+    with _read(path, content) as source:
+        if mode == "skip" and summarise(source, formats).status != capture_records.OK:
+            return
+        summary, found = open_capture(source, formats)
+        before, previous_us = 0, NO_TIME
+        for packets in found:
+            yield _packet_batch(path, packets, before, previous_us, ports)
+            before, previous_us = before + len(packets.starts), int(packets.time_us[-1])
+        if mode == "strict" and summary.status != capture_records.OK:
+            raise CaptureDecodeError(f"capture {path!r} is {summary.status}")
 
-    return cut
 
+def _files(captures: DataFrame) -> DataFrame:
+    content = [F.col("content")] if "content" in captures.columns else []
+    return captures.select(F.col("path").cast("string"), *content)
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """Deals files out by path to ``spark.sql.shuffle.partitions`` tasks.
 
-    Decoding is per file and costs more than moving it, and a table may hold
-    many files in one split.
-    """
-    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Scalar | None]]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            yield batch.column(0)[row].as_py(), batch.column(1)[row] if batch.num_columns > 1 else None
 
 
-def decode_records(files: DataFrame, mode: str = "permissive", spread: bool = True) -> DataFrame:
-    """Cuts every capture of ``files`` (columns ``path``, ``content``) into records.
+def decode(captures: DataFrame, mode: str = "permissive", formats: tuple[str, ...] = (PCAP,), payload_ports: tuple[int, ...] = ()) -> DataFrame:
+    """One row per packet of every capture, in the layout of :data:`PACKET_SCHEMA`.
 
-    Returns packet rows (``status`` null) and one status row per file
-    (``status`` set), in the layout of :data:`RECORD_DDL`. ``prev_ts_us`` is
-    the time of the record just before in file order, so order checks need
-    no shuffle. In ``strict``
-    mode any file that is not a complete supported capture fails the job.
+    ``prev_ts_us`` is the time of the packet just before in file order.
+    ``payload`` is kept for UDP packets from or to ``payload_ports`` only.
+    In ``strict`` mode any file that is not a complete supported capture
+    fails the job.
     """
     if mode not in DECODE_MODES:
         raise ValueError(f"unknown mode {mode!r}")
-    source = files.select(F.col("path").cast("string"), F.col("content"))
-    if spread:
-        source = spread_files(source)
-    return source.mapInArrow(_record_cutter(mode), RECORD_DDL)
-
 
-def packets_from_records(records: DataFrame) -> DataFrame:
-    """The packet table: one row per record with its decoded header fields."""
-    return pk.decode_packets(records.where(F.col("status").isNull()))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, content in _rows(batches):
+            yield from read_capture(path, content, mode, formats, payload_ports)
 
+    return _files(captures).mapInArrow(run, from_arrow_schema(PACKET_SCHEMA))
 
-def status_from_records(records: DataFrame) -> DataFrame:
-    """``(capture, status, packet_count, link_type, snaplen)``, one row per file."""
-    return records.where(F.col("status").isNotNull()).select(
-        "capture", "status", "packet_count", "link_type", "snaplen"
-    )
 
+def read_packets(captures: DataFrame, mode: str = "strict", formats: tuple[str, ...] = (PCAP,), payload_ports: tuple[int, ...] = ()) -> DataFrame:
+    """The packet table: :func:`decode` with times, addresses as text and lengths as ints."""
+    return pk.with_text_fields(decode(captures, mode, formats, payload_ports))
 
-def read_packets(files: DataFrame, mode: str = "strict") -> DataFrame:
-    """Packets of every capture in ``files``; ``strict`` fails on any damaged file."""
-    return packets_from_records(decode_records(files, mode))
 
-
-def file_headers(files: DataFrame) -> DataFrame:
-    """``(capture, status, packet_count, link_type, snaplen)`` per file, from record lengths alone.
+def file_headers(captures: DataFrame, formats: tuple[str, ...] = (PCAP,)) -> DataFrame:
+    """One row per file in the layout of :data:`STATUS_SCHEMA`, from record lengths alone.
 
     Much cheaper than decoding, so a job that needs packets and statuses
-    takes each from its own pass instead of storing raw frames in between.
+    takes each from its own pass. ``captured_total`` adds up the captured
+    lengths, and ``good_bytes`` is where the last whole record ends.
     """
-    source = files.select(F.col("path").cast("string"), F.col("content"))
-    return status_from_records(spread_files(source).mapInArrow(_record_cutter("status"), RECORD_DDL))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, content in _rows(batches):
+            with _read(path, content) as source:
+                found = summarise(source, formats)
+            link = None if found.link_type is None else min(found.link_type, _MAX_INT)
+            row = [path, found.status, found.packets, found.captured_bytes, found.good_bytes, link, found.snaplen]
+            yield pa.RecordBatch.from_pylist([dict(zip(STATUS_SCHEMA.names, row))], schema=STATUS_SCHEMA)
+
+    return _files(captures).mapInArrow(run, from_arrow_schema(STATUS_SCHEMA))
 
-def capture_status(files: DataFrame) -> DataFrame:
+
+def capture_status(captures: DataFrame) -> DataFrame:
     """``(capture, status, packet_count)`` per file; the count is that of whole records."""
-    return file_headers(files).select("capture", "status", "packet_count")
+    return file_headers(captures).select("capture", "status", "packet_count")
+
 
+def capture_extents(captures: DataFrame) -> DataFrame:
+    """``(capture, status, packet_count, captured_bytes, good_bytes)``: how much of each file is sound."""
+    total = F.col("captured_total").alias("captured_bytes")
+    return file_headers(captures).select("capture", "status", "packet_count", total, "good_bytes")
 
-def list_captures(files: DataFrame, mode: str = "permissive") -> DataFrame:
+
+def list_captures(listing: DataFrame, mode: str = "permissive") -> DataFrame:
     """``(capture)``: one row per listed file path, content never read.
 
     In ``strict`` mode an empty listing fails the job.
     """
-    listing = files.select(F.col("path").cast("string").alias("capture"))
+    listing = listing.select(F.col("path").cast("string").alias("capture"))
     if mode == "strict" and listing.isEmpty():
         raise CaptureDecodeError("no capture files listed")
     return listing
 
 
-def list_capture_paths(spark, glob: str, mode: str = "permissive") -> DataFrame:
-    """``(capture)`` for the files matching ``glob`` on any Hadoop file system.
+def list_capture_files(spark: SparkSession, glob: str, mode: str = "permissive") -> DataFrame:
+    """``(path, modification_time, length)`` of the files matching ``glob`` on any Hadoop file system.
 
-    Uses the binary file source with its content column pruned, so only
-    file metadata is read. A glob matching nothing gives an empty table in
+    Only metadata is read here. Spark deals files out to tasks by their
+    size, each large one to a task of its own, and the functions above then
+    read them there. A glob matching nothing gives an empty table in
     permissive mode and fails in strict mode.
     """
     try:
-        files = spark.read.format("binaryFile").load(glob).select(F.col("path").alias("capture"))
+        found = spark.read.format("binaryFile").load(glob)
     except Exception as error:
         if mode == "strict" or "PATH_NOT_FOUND" not in str(error):
             raise
-        return spark.createDataFrame([], "capture string")
-    return files
+        return spark.createDataFrame([], _LISTING)
+    listing = found.select("path", F.col("modificationTime").alias("modification_time"), "length")
+    return listing.unionByName(_empty_files(spark, glob, found.count()))
+
+
+_LISTING = "path string, modification_time timestamp, length bigint"
 
 
-def read_capture_files(spark, glob: str) -> DataFrame:
-    """``(path, modification_time, length, content)`` of the files matching ``glob``."""
-    files = spark.read.format("binaryFile").load(glob)
-    return files.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
+def _empty_files(spark: SparkSession, glob: str, others: int) -> DataFrame:
+    """The matching files without any bytes, which Spark's own listing leaves out."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(glob)
+    matches = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    empty = [f for f in matches if f.isFile() and f.getLen() == 0] if len(matches) > others else []
+    rows = [(f.getPath().toString(), f.getModificationTime() // 1000) for f in empty]
+    times = F.timestamp_seconds("seconds").alias("modification_time")
+    return spark.createDataFrame(rows, "path string, seconds bigint").select("path", times, F.lit(0).cast("bigint").alias("length"))

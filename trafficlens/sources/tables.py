@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 PAGEVIEW_LINES = "pageview_lines"
 CAPTURE_FILES = "capture_files"
 CAPTURE_DUMPS = "capture_dumps"
+TRACE_FILES = "trace_files"
+TRACE_DUMPS = "trace_dumps"
 DOCUMENTS = "documents"
 
 
@@ -40,6 +42,16 @@ def capture_dumps(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, CAPTURE_DUMPS).select("capture", "line_no", "text")
 
 
+def trace_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, content)`` of captures of whole conversations, classic or pcapng."""
+    return read_table(spark, folder, TRACE_FILES).select("path", "content")
+
+
+def trace_dumps(spark: SparkSession, folder: str) -> DataFrame:
+    """``(capture, line_no, text)``: decoded text of the captures in ``trace_files``."""
+    return read_table(spark, folder, TRACE_DUMPS).select("capture", "line_no", "text")
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """``(doc_id, text)`` of the free-text document table."""
     return read_table(spark, folder, DOCUMENTS).select("doc_id", "text")

@@ -189,10 +189,8 @@ def start_capture_ingest_stream(files: DataFrame, work: str, once: bool = False)
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = pcap.decode_records(batch, "permissive").persist()
-        write_batch_partition(pcap.packets_from_records(records).drop("frame"), f"{work}/packets", batch_id)
-        write_batch_partition(pcap.status_from_records(records), f"{work}/status", batch_id)
-        records.unpersist()
+        write_batch_partition(pcap.read_packets(batch, "permissive").drop("payload"), f"{work}/packets", batch_id)
+        write_batch_partition(pcap.capture_status(batch), f"{work}/status", batch_id)
 
     return _start(files, handle, f"{work}/checkpoint", once)
 
@@ -203,11 +201,9 @@ def read_ingested_status(spark: SparkSession, work: str) -> DataFrame:
             StructField("capture", StringType()),
             StructField("status", StringType()),
             StructField("packet_count", LongType()),
-            StructField("link_type", IntegerType()),
-            StructField("snaplen", LongType()),
         ]
     )
-    return read_batch_partitions(spark, f"{work}/status", schema).select("capture", "status", "packet_count")
+    return read_batch_partitions(spark, f"{work}/status", schema)
 
 
 def read_ingested_packets(spark: SparkSession, work: str) -> DataFrame:
@@ -221,16 +217,14 @@ def start_hourly_protocol_stream(files: DataFrame, work: str, once: bool = False
     """Keeps ``{work}/hourly`` current with packets and bytes per hour, protocol and capture."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = pcap.decode_records(batch, "permissive").persist()
-        write_batch_partition(pcap.status_from_records(records), f"{work}/status", batch_id)
-        packets = pcap.packets_from_records(records)
+        write_batch_partition(pcap.capture_status(batch), f"{work}/status", batch_id)
+        packets = pcap.read_packets(batch, "permissive")
         partial = packets.groupBy(pk.utc_floor(F.col("ts"), 3600).alias("hour"), "ip_proto", "capture").agg(
             F.count(F.lit(1)).alias("packets"), F.sum(F.col("original_len").cast("bigint")).alias("bytes")
         )
         partial = partial.withColumn("day", pk.utc_date(F.col("hour")))
         keys = ["day", "hour", "ip_proto", "capture"]
         fold_into_day_state(partial, f"{work}/hourly", batch_id, HOURLY_STATE_SCHEMA, keys, ["packets", "bytes"])
-        records.unpersist()
 
     return _start(files, handle, f"{work}/checkpoint", once)
 
@@ -257,7 +251,7 @@ def start_syn_alert_stream(files: DataFrame, work: str, min_syn: int = 100, once
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        packets = pcap.packets_from_records(pcap.decode_records(batch, "permissive"))
+        packets = pcap.read_packets(batch, "permissive")
         partial = pkt.syn_minute_counts(packets).withColumn("day", pk.utc_date(F.col("window_start")))
         keys = ["day", "window_start", "src_ip"]
         fold_into_day_state(partial, f"{work}/syn", batch_id, SYN_STATE_SCHEMA, keys, ["syn_only", "acked"])
