@@ -16,10 +16,12 @@ from trafficlens.llm import (
     language_model,
     mixing,
     nearest_vectors,
+    packing,
     quality,
     sentencepiece_codec,
     simhash,
     token_files,
+    whitening,
 )
 from trafficlens.sources.tables import read_table
 
@@ -81,3 +83,15 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Place, number and checksum of every document's ids in newly written token files; id 1 ends a document."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return token_files.tokenize_to_files(read_table(spark, folder, "documents"), tokenizer, end_id=1)
+
+
+def packed_documents(spark: SparkSession, folder: str, capacity: int = 2048) -> DataFrame:
+    """The place of every document, or piece of a long one, in training sequences; id 0 ends a document."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.encode_pieces(read_table(spark, folder, "documents"), tokenizer, end_id=0, capacity=capacity)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors in the four whitened directions in which they vary most."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"), components=4)

@@ -70,8 +70,9 @@ class WordEncoder:
         if not self.splits:
             return self.cache.ids_of(_strings(words))
         core = pc.ascii_rtrim(words, characters=self.CLOSING_MARKS)
-        # Special tokens are recognised before case is ignored, so what may hold one stays whole.
-        splits = pc.and_(pc.match_substring_regex(core, r"[\p{L}\p{N}]$"), pc.invert(pc.match_substring(words, "<|")))
+        # Special tokens are recognised before case is ignored, so what may hold one stays whole. The lower
+        # case of a dotted capital I ends with a mark of its own, which would join those after it.
+        splits = pc.and_(pc.match_substring_regex(core, r"[\p{L}\p{N}]$"), pc.invert(pc.match_substring_regex(words, r"<\||\x{130}")))
         core = pc.if_else(splits, pc.ascii_lower(core), words).dictionary_encode()
         marks = pc.if_else(splits, pc.replace_substring_regex(words, r"(?s)^.*[\p{L}\p{N}]", ""), "").dictionary_encode()
         ids, starts = self.cache.ids_of(_strings(core.dictionary) + _strings(marks.dictionary))
