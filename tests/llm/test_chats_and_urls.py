@@ -41,7 +41,7 @@ def test_captures_meet_the_list_of_their_day(spark):
     entries = [("bad.example", True, day(5)), ("bad.example", False, day(10)), ("bad.example", True, day(20)), ("ok.example/ads/", True, day(1)), ("www.bad.example", True, day(8)), (None, True, day(1))]
     cases = [
         ("http://bad.example/x", day(4), None), ("http://bad.example/x", day(5), "bad.example"), ("http://bad.example/x", day(10), None),
-        ("HTTPS://u@WWW.Bad.Example:80/x?q#f", day(12), "bad.example"), ("https://notbad.example", day(6), None),
+        ("HTTPS://u@WWW.Bad.Example:80/x?q#f", day(12), "www.bad.example"), ("http://www.bad.example", day(9), "bad.example"), ("https://notbad.example", day(6), None),
         ("http://ok.example/ads/1", day(2), "ok.example/ads"), ("http://ok.example/adsx", day(2), None), (None, day(6), None), ("", day(6), None), ("http://bad.example", None, None),
     ]
     listed = spark.createDataFrame(entries, "entry string, listed boolean, since timestamp")

@@ -9,10 +9,11 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 from trafficlens.llm import language_model, mixing, quality, sentencepiece_codec, simhash, simple8b, token_files
@@ -27,7 +28,7 @@ def texts():
     words = "the old house of a small town was sold and it is now on sale for all that like to see it".split()
     draw = random.Random(1)
     prose = [" ".join(draw.choices(words, k=40)) + "." for _ in range(30)]
-    return [*prose, prose[0], prose[1] + " Now", None, "", " \t\n", "One", "Äé́ ΣΑΣ x y\x1cz", "<|endoftext|> A.<|ENDOFTEXT|>, b's 'S %$ 12.5!", "long text " * 30000]
+    return [*prose, prose[0], prose[1] + " Now", None, "", " \t\n", "One", "Äé́ ΣΑΣ x y\x1cz", "ABDİ. İ!ı. x", "<|endoftext|> A.<|ENDOFTEXT|>, b's 'S %$ 12.5!", "long text " * 30000]
 
 
 @pytest.fixture(scope="module")
@@ -84,6 +85,38 @@ def test_mixture_redistributes_among_siblings(spark):
     # Half of 210 texts: a and b get 52.5 each, and a2 what a1 lacks.
     assert taken["a1"] == 10 and taken["a2"] in (42, 43) and taken["b1"] in (52, 53)
     assert mixing.mix(table.limit(0), levels, {}, budget_share=0.5).count() == 0
+    # Without a1, the domain a has 100 texts for its half of 126, and b takes 63.
+    some = Counter(r.source for r in mixing.mix(table, levels, {("a", "a1"): 0}, budget_share=0.6).collect())
+    assert some["a1"] == 0 and some["a2"] in (63, 64) and some["b1"] in (63, 64)
+    scarce = Counter(r.source for r in mixing.mix(table, levels, {("a", "a2"): 0}, budget_share=0.5).collect())
+    assert scarce["a1"] == 10 and scarce["a2"] == 0 and scarce["b1"] in (95, 96)
+
+
+def _plain_shares(supplies, weights, budget):
+    """Budgets of a family, filled step by step until nobody can take more."""
+    taken = dict.fromkeys(supplies, 0.0)
+    while budget > 1e-9 and (hungry := [c for c in supplies if weights[c] and taken[c] < supplies[c] - 1e-9]):
+        unit = min(budget / sum(weights[c] for c in hungry), *((supplies[c] - taken[c]) / weights[c] for c in hungry))
+        for child in hungry:
+            taken[child] += unit * weights[child]
+        budget -= unit * sum(weights[c] for c in hungry)
+    return taken
+
+
+def test_budgets_match_plain_sharing(spark):
+    draw = random.Random(9)
+    for _ in range(4):
+        leaves = {(d, s): float(draw.choice([0, 5, 40, 200])) for d in "abc" for s in "xyz"}
+        weights = {(d,): draw.choice([0, 1, 3]) for d in "ab"} | {key: draw.choice([0, 1, 2]) for key in leaves if draw.random() < 0.6}
+        table = spark.createDataFrame([(*key, supply) for key, supply in leaves.items()], "d string, s string, supply double")
+        found = {(r.d, r.s): r.budget for r in mixing.leaf_budgets(table, ["d", "s"], weights, 0.5).collect()}
+        usable = {key: supply for key, supply in leaves.items() if weights.get(key, 1)}
+        domains = {d: sum(v for key, v in usable.items() if key[0] == d) for d in "abc"}
+        top = _plain_shares(domains, {d: weights.get((d,), 1) for d in "abc"}, sum(leaves.values()) / 2)
+        for d in "abc":
+            own = {key: v for key, v in usable.items() if key[0] == d}
+            for key, budget in _plain_shares(own, {key: weights.get(key, 1) for key in own}, top[d]).items():
+                assert found.get(key, 0.0) == pytest.approx(budget, abs=1e-6)
 
 
 def test_sentencepiece_parity_and_round_trip(docs, texts):
@@ -92,10 +125,30 @@ def test_sentencepiece_parity_and_round_trip(docs, texts):
     original = SentencePieceProcessor(model_file=model)
     for row in encoded.where("doc_id is not null").collect():
         assert row.ids == original.encode(texts[row.doc_id] or "")
+        assert row.differing == 0
     decoded = {r.doc_id: r.text for r in sentencepiece_codec.decode_documents(encoded, model).collect()}
     assert all(decoded[i] == (text or "") for i, text in enumerate(texts))
 
 
+@pytest.mark.parametrize("clean", [False, True])
+def test_unigram_models_give_the_ids_of_the_original(tmp_path, clean):
+    """A vocabulary made up for the test, in which many splits have equal scores."""
+    model = sentencepiece_model_pb2.ModelProto()
+    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    model.normalizer_spec.name, model.normalizer_spec.remove_extra_whitespaces = "identity", clean
+    pieces = ["\u2581", "\u2581a", "a", "b", "ab", "ba", "*", "**", "***", "\u2581*", ".", "..", "\u2581the", "the", "t", "h", "e"]
+    for number, piece in enumerate(["<unk>", "<s>", "</s>", *pieces]):
+        kind = [2, 3, 3][number] if number < 3 else 1
+        model.pieces.add(piece=piece, type=kind, score=0.0 if number < 3 else -1.1 * len(piece) - 0.3)
+    file = tmp_path / "made_up.model"
+    file.write_bytes(model.SerializeToString())
+    draw = random.Random(6)
+    texts = ["".join(draw.choices(["a", "b", "*", "**", ".", " ", "the", "x", "\n"], k=draw.randrange(25))) for _ in range(400)]
+    ids, starts, _, _ = sentencepiece_codec.PieceCodec(str(file)).encode(pa.array([*texts, None, "\1\2 a"]))
+    expected = SentencePieceProcessor(model_file=str(file)).encode([*texts, "", "\1\2 a"])
+    assert [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:])] == expected
+
+
 @pytest.mark.parametrize("size", [0, 1, 255, 256, 257, 3000])
 def test_simple8b_round_trip(size):
     draw = np.random.default_rng(size)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 
@@ -20,9 +21,10 @@ class ChunkIds:
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 1 << 19):
         self.encode, self.limit = encode, limit
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Empties the memory."""
         self.places: dict[str, int] = {}
         self.ids = np.zeros(0, np.int32)
         self.ends = np.zeros(1, np.int64)
@@ -30,25 +32,20 @@ class ChunkIds:
     def ids_of(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all chunks in order, and where each chunk's ids begin."""
         if len(self.places) > self.limit:
-            self._forget()
-        new = list(dict.fromkeys(chunk for chunk in chunks if chunk not in self.places))
+            self.forget()
+        new = [chunk for chunk in dict.fromkeys(chunks) if chunk not in self.places]
         if new:
             self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
             # Tokenizers return large objects, so they get a limited number of chunks at a time.
             for start in range(0, len(new), AT_ONCE):
                 found = self.encode(new[start : start + AT_ONCE])
                 sizes = np.fromiter(map(len, found), np.int64, len(found))
-                flat = np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum()))
+                flat = np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))
                 self.ids = np.concatenate([self.ids, flat])
                 self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         place = np.fromiter(map(self.places.__getitem__, chunks), np.int64, len(chunks))
         return pick_runs(self.ids, self.ends, place)
 
-    def look_up(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts' chunks in order, and where each text's ids begin."""
-        ids, starts = self.ids_of([chunk for text in texts for chunk in text])
-        return ids, starts[np.concatenate(([0], np.cumsum([len(text) for text in texts], dtype=np.int64)))]
-
 
 def pick_runs(values: np.ndarray, starts: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The chosen runs of ``values`` one after the other, and where each begins; run i lies between ``starts[i]`` and the next."""

@@ -71,17 +71,21 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: Mapping[tuple[st
     ``leaves`` has one row per leaf: its path in the columns ``levels`` and
     its ``supply`` of tokens.
     """
+    # Leaves that any weight of 0 leaves out can't supply the nodes above them, but count for the budget.
+    leaves = leaves.withColumn("_all", F.sum("supply").over(Window.partitionBy(F.lit(0))))
+    for depth in range(1, len(levels) + 1):
+        leaves = leaves.where(_weight(weights, levels[:depth]) > 0)
     nodes = None
     for depth in range(1, len(levels) + 1):
         path, parents = levels[:depth], levels[: depth - 1]
-        children = leaves.groupBy(*path).agg(F.sum("supply").alias("supply")).withColumn("weight", _weight(weights, path))
+        children = leaves.groupBy(*path).agg(F.sum("supply").alias("supply"), F.max("_all").alias("_all")).withColumn("weight", _weight(weights, path))
         if nodes is None:
             # The top level is one family: as many rows as the tree has domains.
-            placed = children.withColumn("parent_budget", F.sum("supply").over(Window.partitionBy(F.lit(0))) * total_share)
+            placed = children.withColumn("parent_budget", F.col("_all") * total_share)
             parents = [F.lit(0)]
         else:
             placed = children.join(nodes, parents)
-        shared = share_out(placed.where("weight > 0").withColumn("node", F.col(path[-1])), parents)
+        shared = share_out(placed.withColumn("node", F.col(path[-1])), parents)
         nodes = shared.select(*path, F.col("budget").alias("parent_budget"))
     return nodes.withColumnRenamed("parent_budget", "budget")
 

@@ -25,12 +25,21 @@ from tokenizers import Tokenizer
 
 from trafficlens.llm.chunks import ChunkIds, pick_runs
 from trafficlens.llm.storage import saved
-from trafficlens.llm.words import text_slices
+from trafficlens.llm.words import strings, text_slices
 
 # Text that is encoded at once.
 BATCH_BYTES = 4 << 20
 
 
+# A byte-level vocabulary writes printable bytes as themselves and the others,
+# the space among them, as the characters from number 256 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_OTHERS = (byte for byte in range(256) if byte not in _PRINTABLE)
+BYTE_CHARACTERS = {byte: chr(256 + number) for number, byte in enumerate(_OTHERS)}
+# Latin letters, which all versions of Unicode agree on, end here.
+LATIN_END = "\u0250"
+
+
 class SpacedEncoder:
     """Encodes texts with a byte-level tokenizer whose tokens hold a space at their start only.
 
@@ -47,16 +56,26 @@ class SpacedEncoder:
     def __init__(self, tokenizer_file: str, end_id: int):
         tokenizer = Tokenizer.from_file(tokenizer_file)
         self.encode_texts = lambda texts: [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        self.cache = ChunkIds(self.encode_texts, limit=3 << 18)
+        self.merge = tokenizer.model.tokenize
+        self.cache = ChunkIds(self._encode_pieces, limit=3 << 18)
         self.end_id = end_id
 
+    def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        """Ids of each piece; those of Latin letters alone can't be split further and go straight to the merges."""
+        others = [p for p in pieces if not (p.removeprefix(" ").isalpha() and max(p) < LATIN_END)]
+        found = dict(zip(others, self.encode_texts(others)))
+        return [
+            found[p] if p in found else [t.id for t in self.merge(p.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
+            for p in pieces
+        ]
+
     def _ids_of(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces in order, and where each one's begin."""
         core = pc.ascii_rtrim(pieces, characters=self.CLOSING_MARKS)
         splits = pc.match_substring_regex(core, r"[\p{L}\p{N}]$")
         core = pc.if_else(splits, core, pieces).dictionary_encode()
         marks = pc.if_else(splits, pc.replace_substring_regex(pieces, r"(?s)^.*[\p{L}\p{N}]", ""), "").dictionary_encode()
-        ids, starts = self.cache.ids_of(core.dictionary.to_pylist() + marks.dictionary.to_pylist())
+        ids, starts = self.cache.ids_of(strings(core.dictionary) + strings(marks.dictionary))
         parts = np.stack([core.indices.to_numpy(), marks.indices.to_numpy() + len(core.dictionary)], axis=1)
         ids, starts = pick_runs(ids, starts, parts.ravel())
         return ids, starts[::2]

@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from trafficlens.llm.words import split_words, sum_by_text, text_slices
 
@@ -65,7 +66,6 @@ MIN_WORDS = 8
 
 HASH_BITS = 16
 TRAINING_DOCUMENTS = 10_000
-TRAINING_WORDS = 400
 
 
 class Reading:
@@ -241,8 +241,8 @@ def vote_patterns(docs: DataFrame) -> np.ndarray:
 def training_sample(docs: DataFrame, total: int, limit: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Hashed words and votes of about ``limit`` documents picked by a hash of their text.
 
-    Equal texts hash alike, so copies are picked or left together. Of a
-    sampled text, ``TRAINING_WORDS`` evenly spaced words are learned from.
+    Equal texts hash alike, so copies are picked or left together. All words
+    of a sampled text are learned from.
     """
     share = min(1.0, limit / max(total, 1))
 
@@ -251,8 +251,7 @@ def training_sample(docs: DataFrame, total: int, limit: int) -> tuple[list[np.nd
             reading = Reading(part.column("text"))
             columns, picked = reading.features(), []
             for a, b in zip(reading.offsets[:-1], reading.offsets[1:]):
-                step = max(1, -(-(b - a) // TRAINING_WORDS))
-                picked.append(columns[a:b:step].astype("<i4").tobytes())
+                picked.append(columns[a:b].astype("<i4").tobytes())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(picked, pa.binary()), pa.array(pattern_numbers(reading.votes()))], ["words", "pattern"]
             )
@@ -294,8 +293,9 @@ def classify(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> Da
 
     ``quality`` is the mean log-odds of the scorer and of the labellers'
     votes as a probability, ``votes_quality`` that of the votes alone, and
-    ``accepted`` tells whether ``quality`` reaches ``threshold``. Null,
-    empty and very short texts get the prior of the votes. Rows with equal
+    ``accepted`` tells whether ``quality`` reaches ``threshold``. On null,
+    empty and very short texts the labellers are silent, so ``votes_quality`` is
+    their prior; without words, the scorer has only its constant. Rows with equal
     texts get equal results, whatever their ``doc_id``, which may be null.
     """
 
@@ -312,13 +312,18 @@ def classify(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> Da
 
 
 def keep_accepted(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose quality reaches ``threshold``."""
+    """The rows of ``docs``, with all their columns, whose quality reaches ``threshold``.
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
-            yield part.filter(pa.array(text_quality(part.column("text"), model)[0] >= threshold))
+    Only texts go to Python and only verdicts come back. Null and empty texts
+    are judged as in :func:`classify`.
+    """
+
+    @F.arrow_udf(BooleanType())
+    def accepted(texts: pa.Array) -> pa.Array:
+        parts = text_slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text")
+        return pa.concat_arrays([pa.array(text_quality(part.column("text"), model)[0] >= threshold) for part in parts])
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(accepted(F.col("text").cast("string")))
 
 
 def _logit(p: np.ndarray) -> np.ndarray:

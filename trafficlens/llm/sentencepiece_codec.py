@@ -3,8 +3,8 @@
 The model file is read once per Python worker and rebuilt as a tokenizer of
 the faster library: its normaliser, the marker that stands for spaces, its
 pieces with their scores, and the bytes that stand for unknown characters.
-Every distinct chunk of text is also encoded by the sentencepiece library,
-whose ids decide; differences are counted.
+Every distinct chunk of text is also encoded by the sentencepiece library, to
+verify that both agree.
 """
 
 from __future__ import annotations
@@ -16,17 +16,20 @@ from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
-from trafficlens.llm.chunks import ChunkIds
-from trafficlens.llm.words import text_slices
+from trafficlens.llm.chunks import ChunkIds, pick_runs
+from trafficlens.llm.words import strings, sum_by_text, text_slices
 
 SPACE = "▁"
 NORMAL, UNKNOWN, USER_DEFINED = 1, 2, 4
+# Put where a text is cut; texts that hold it already are cut another way.
+CUT = "\1\2"
 
 
 def rebuild(model: sentencepiece_model_pb2.ModelProto) -> Tokenizer:
@@ -63,12 +66,19 @@ def text_normalizer(spec: sentencepiece_model_pb2.NormalizerSpec) -> normalizers
     if spec.precompiled_charsmap:
         steps.append(normalizers.Precompiled(spec.precompiled_charsmap))
     if spec.remove_extra_whitespaces:
-        steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Replace(Regex("^ | $"), "")]
+        steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Replace(Regex(r"\A | \z"), "")]
     return normalizers.Sequence(steps) if steps else None
 
 
 class PieceCodec:
-    """Encodes and decodes batches of texts with one model file."""
+    """Encodes and decodes batches of texts with one model file.
+
+    Texts are cut before each run of spaces, and every distinct chunk is
+    encoded once, by both libraries. With a unigram model they may choose
+    differently between splits of equal score, as they add up a text's scores
+    in different precision. So its texts stay whole. Where the libraries differ,
+    the original's choice counts, and the difference is reported.
+    """
 
     def __init__(self, model_file: str):
         model = sentencepiece_model_pb2.ModelProto()
@@ -79,37 +89,65 @@ class PieceCodec:
         self.tokenizer = rebuild(model)
         self.original = SentencePieceProcessor(model_file=model_file)
         # Pieces that hold a space after another character could span two words.
-        spanning = any(re.search(f"[^{SPACE}]{SPACE}", piece.piece) for piece in model.pieces)
-        self.chunks = re.compile("(?s).+" if spanning else " +[^ ]*|[^ ]+")
-        self.differences = 0
+        self.whole = model.trainer_spec.model_type == model.trainer_spec.UNIGRAM or any(re.search(f"[^{SPACE}]{SPACE}", piece.piece) for piece in model.pieces)
         self.lossy: set[str] = set()
+        self.differing: set[str] = set()
         self.cache = ChunkIds(self._encode_chunks)
 
     def _encode_chunks(self, chunks: list[str]) -> list[list[int]]:
-        found = [encoded.ids for encoded in self.tokenizer.encode_batch(chunks, add_special_tokens=False)]
+        found = [encoded.ids for encoded in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
         # The original puts the first space there itself and drops it from an empty text.
         checked = [i for i, chunk in enumerate(chunks) if len(chunk) > 1 and chunk.startswith(self.prefix)]
-        if self.normalizer is None:
-            expected = self.original.encode([chunks[i][len(self.prefix) :] for i in checked], num_threads=1)
-            for i, ids in zip(checked, expected):
-                if found[i] != ids:
-                    self.differences += 1
-                    found[i] = ids
+        expected = self.original.encode([chunks[i][len(self.prefix) :] for i in checked], num_threads=1)
+        for i, ids in zip(checked, expected):
+            if found[i] != ids and self._keeps_spaces(chunks[i]):
+                self.differing.add(chunks[i])
+                found[i] = ids
         decoded = self.tokenizer.decode_batch(found, skip_special_tokens=False)
         self.lossy.update(chunk for chunk, text in zip(chunks, decoded) if text != chunk)
         return found
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of all texts in order, where each text's ids begin, and whether they decode to the text.
+    def _keeps_spaces(self, chunk: str) -> bool:
+        """False if the original would take spaces off the chunk that lie within the text."""
+        return self.normalizer is None or self.normalizer.normalize_str(chunk[len(self.prefix) :]) == chunk[len(self.prefix) :]
+
+    def _chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All texts' chunks in order, dictionary-coded, and where each text's begin. Empty texts have none."""
+        filled = pc.greater(pc.binary_length(texts), 0)
+        texts = pc.if_else(filled, pc.binary_join_element_wise(self.prefix, texts, ""), texts)
+        if self.whole:
+            lists = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), texts)
+        elif pc.any(pc.match_substring(texts, CUT)).as_py():
+            lists = pa.array([re.findall(" +[^ ]*|[^ ]+", text) for text in strings(texts)], pa.list_(pa.string()))
+        else:
+            lists = pc.split_pattern(pc.replace_substring_regex(texts, "([^ ]) ", f"\\1{CUT} "), CUT)
+        bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        coded = lists.flatten().dictionary_encode()
+        used = np.repeat(filled.to_numpy(zero_copy_only=False), np.diff(bounds))
+        before = np.concatenate(([0], np.cumsum(used)))
+        return pa.DictionaryArray.from_arrays(coded.indices.filter(pa.array(used)), coded.dictionary), before[bounds]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all texts in order, where each text's begin, whether they decode to the text, and how many chunks differ.
 
         Empty texts have no ids. With a model that normalises characters, it
         is the normalised text that is decoded.
         """
+        texts = pc.fill_null(texts, "")
+        if self.whole:
+            self.lossy, self.differing = set(), set()
+            self.cache.forget()
         if self.normalizer is not None:
-            texts = [self.normalizer.normalize_str(text) for text in texts]
-        chunks = [self.chunks.findall(self.prefix + text) if text else [] for text in texts]
-        ids, starts = self.cache.look_up(chunks)
-        return ids, starts, np.array([self.lossy.isdisjoint(found) for found in chunks], bool)
+            texts = pa.array([self.normalizer.normalize_str(text) for text in strings(texts)], pa.string())
+        coded, bounds = self._chunks(texts)
+        distinct, place = strings(coded.dictionary), coded.indices.to_numpy()
+        known, starts = self.cache.ids_of(distinct)
+        ids, begins = pick_runs(known, starts, place)
+
+        def count(chunks: set[str]) -> np.ndarray:
+            return sum_by_text(np.fromiter(map(chunks.__contains__, distinct), bool, len(distinct))[place], bounds)
+
+        return ids, begins[bounds], count(self.lossy) == 0, count(self.differing)
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         """The texts as the model saw them, after its normalisation."""
@@ -128,10 +166,11 @@ def _shipped(docs: DataFrame, model_file: str) -> str:
 
 
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
-    """``(doc_id, n_tokens, ids, restored)``, one row per row of ``docs``.
+    """``(doc_id, n_tokens, ids, restored, differing)``, one row per row of ``docs``.
 
-    ``ids`` are the text's token ids without start and end marks, and
-    ``restored`` tells whether decoding them gives the text back. Null and
+    ``ids`` are the text's token ids without start and end marks,
+    ``restored`` tells whether decoding them gives the text back, and
+    ``differing`` counts the chunks on which the two libraries disagree. Null and
     empty texts have no ids. Texts may have any length and ``doc_id`` may be
     null or repeated; other columns are ignored.
     """
@@ -140,15 +179,15 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(name)
         for part in text_slices(batches, "text"):
-            texts = [text or "" for text in part.column("text").to_pylist()]
-            ids, starts, restored = codec.encode(texts)
+            ids, starts, restored, differing = codec.encode(part.column("text"))
             lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.diff(starts)), lists, pa.array(restored)], ["doc_id", "n_tokens", "ids", "restored"]
+                [part.column("doc_id"), pa.array(np.diff(starts)), lists, pa.array(restored), pa.array(differing)],
+                ["doc_id", "n_tokens", "ids", "restored", "differing"],
             )
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(run, "doc_id bigint, n_tokens bigint, ids array<int>, restored boolean")
+    return rows.mapInArrow(run, "doc_id bigint, n_tokens bigint, ids array<int>, restored boolean, differing bigint")
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:

@@ -36,7 +36,7 @@ from tokenizers import Tokenizer
 from trafficlens.llm.chunks import ChunkIds, pick_runs
 from trafficlens.llm.simple8b import Packed, pack, unpack
 from trafficlens.llm.storage import saved
-from trafficlens.llm.words import split_words, text_slices
+from trafficlens.llm.words import split_words, strings, text_slices
 from trafficlens.session import new_work_folder
 
 MAGIC = b"TOKENS8B"
@@ -68,14 +68,14 @@ class WordEncoder:
     def _ids_of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in order, and where each word's ids begin."""
         if not self.splits:
-            return self.cache.ids_of(_strings(words))
+            return self.cache.ids_of(strings(words))
         core = pc.ascii_rtrim(words, characters=self.CLOSING_MARKS)
         # Special tokens are recognised before case is ignored, so what may hold one stays whole. The lower
         # case of a dotted capital I ends with a mark of its own, which would join those after it.
         splits = pc.and_(pc.match_substring_regex(core, r"[\p{L}\p{N}]$"), pc.invert(pc.match_substring_regex(words, r"<\||\x{130}")))
         core = pc.if_else(splits, pc.ascii_lower(core), words).dictionary_encode()
         marks = pc.if_else(splits, pc.replace_substring_regex(words, r"(?s)^.*[\p{L}\p{N}]", ""), "").dictionary_encode()
-        ids, starts = self.cache.ids_of(_strings(core.dictionary) + _strings(marks.dictionary))
+        ids, starts = self.cache.ids_of(strings(core.dictionary) + strings(marks.dictionary))
         parts = np.stack([core.indices.to_numpy(), marks.indices.to_numpy() + len(core.dictionary)], axis=1)
         ids, starts = pick_runs(ids, starts, parts.ravel())
         return ids, starts[::2]
@@ -96,10 +96,6 @@ class WordEncoder:
         return ids, np.diff(begins[ends + 1], prepend=0)
 
 
-def _strings(texts: pa.Array) -> list[str]:
-    return texts.to_numpy(zero_copy_only=False).tolist()
-
-
 @lru_cache(maxsize=2)
 def _encoder(file_name: str, end_id: int) -> WordEncoder:
     return WordEncoder(SparkFiles.get(file_name), end_id)

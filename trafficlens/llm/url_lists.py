@@ -51,27 +51,24 @@ def intervals(entries: DataFrame) -> DataFrame:
 
 
 def blocked_periods(addresses: DataFrame, listed: DataFrame) -> DataFrame:
-    """``(address, blocked_from, blocked_to, entry)``: when at least one name of an address was on the list.
+    """``(address, blocked_from, blocked_to, entry)``: when names of an address were on the list, and which.
 
-    Periods of an address don't meet or overlap. ``entry`` is the name that
-    began the period, the shortest if there are several.
+    Periods of an address don't overlap: a new one begins whenever one of its
+    names is listed or removed. ``entry`` is the shortest name listed all through
+    the period, the first in the alphabet if there are several.
     """
-    named = addresses.select("address", F.explode(listed_names(F.col("address"))).alias("name"))
-    found = named.join(listed, "name")
-    order = Window.partitionBy("address").orderBy("valid_from", F.length("name"), "name")
     endless = F.lit("9999-12-31").cast("timestamp")
-    latest = F.max(F.coalesce("valid_to", endless)).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    begins = (latest.isNull() | (F.col("valid_from") > latest)).cast("int")
+    named = addresses.select("address", F.explode(listed_names(F.col("address"))).alias("name"))
+    entry = F.struct(F.length("name").alias("size"), "name", "valid_from", F.coalesce("valid_to", endless).alias("valid_to"))
+    # As many entries as an address has names, times how often each was listed.
+    held = named.join(listed, "name").groupBy("address").agg(F.collect_list(entry).alias("held"))
+    changes = held.withColumn("changes", F.array_sort(F.array_distinct(F.concat("held.valid_from", "held.valid_to"))))
+    periods = F.arrays_zip(F.col("changes").alias("blocked_from"), F.slice("changes", F.lit(2), F.size("changes")).alias("blocked_to"))
+    then = F.filter("held", lambda e: (e["valid_from"] <= F.col("blocked_from")) & (e["valid_to"] > F.col("blocked_from")))
     return (
-        found.withColumn("_begins", begins)
-        .withColumn("_period", F.sum("_begins").over(order))
-        .groupBy("address", "_period")
-        .agg(
-            F.min("valid_from").alias("blocked_from"),
-            F.max(F.coalesce("valid_to", endless)).alias("blocked_to"),
-            F.min_by("name", F.struct("valid_from", F.length("name"), "name")).alias("entry"),
-        )
-        .drop("_period")
+        changes.select("address", "held", F.inline(periods))
+        .select("address", "blocked_from", "blocked_to", F.array_min(then)["name"].alias("entry"))
+        .where("entry is not null")
     )
 
 
@@ -83,8 +80,7 @@ def check_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     with a path, which covers what is below that), ``listed`` and ``since``. A
     capture is blocked if an entry that covers its URL was on the list at
     ``fetched_at``, from the moment of its listing up to that of its removal.
-    ``blocked_by`` is the entry that began the period in which the URL was
-    blocked, null if it wasn't.
+    ``blocked_by`` is the shortest such entry, null if there is none.
 
     Captures with a null or empty URL or without a time are not blocked.
     Repeated captures stay repeated. Entries that lack a name, date or

@@ -49,3 +49,8 @@ def sum_by_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     if filled.any():
         result[filled] = np.add.reduceat(values, offsets[:-1][filled], dtype=kind)
     return result
+
+
+def strings(texts: pa.Array) -> list[str]:
+    """The same as ``to_pylist`` for texts that are not null, several times as fast."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
