@@ -10,6 +10,8 @@ each task before anything is shuffled. Global top-k results are planned as
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,18 +93,23 @@ def top_talkers(packets: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def approx_top_talkers(packets: DataFrame, share: float = 0.01) -> DataFrame:
-    """Addresses in at least ``share`` of all IPv4 packets, with their packet counts.
+def approx_top_talkers(packets: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:
+    """Addresses in at least ``share`` of all IPv4 packets, with estimated packet counts.
 
-    Counts come from a partial hash aggregation and are exact, which is
-    within any stated error bound; the threshold is a scalar subquery over
-    the packet count, evaluated once and folded into the filter.
+    A sketch of the most frequent addresses is filled in each task and merged,
+    in one pass and without shuffling addresses. Estimates are never too low,
+    and too high by less than ``error`` of all packets.
     """
-    ipv4 = packets.where((F.col("ether_type") == pk.ETHERTYPE_IPV4) & F.col("src_ip").isNotNull())
-    total = ipv4.agg(F.count(F.lit(1))).scalar()
-    counts = _address_roles(packets).groupBy("ip_value").agg(F.count(F.lit(1)).alias("packets"))
-    return counts.where(F.col("packets") >= F.lit(share) * total).select(
-        pk.dotted_quad(F.col("ip_value")).alias("ip"), F.col("packets").cast("double").alias("packets_estimate")
+    # A packet has two addresses, so at most this many can have the share. The
+    # sketch is off by less than 4 / tracked of all addresses counted.
+    most = math.ceil(2 / share) + 1
+    tracked = 2 ** math.ceil(math.log2(8 / error))
+    sketch = F.expr(f"approx_top_k(ip_value, {most}, {tracked})")
+    found = _address_roles(packets).agg(sketch.alias("top"), F.count_if("is_src").alias("ipv4_packets"))
+    return (
+        found.select("ipv4_packets", F.inline("top"))
+        .where(F.col("count") >= F.lit(share) * F.col("ipv4_packets"))
+        .select(pk.dotted_quad(F.col("item")).alias("ip"), F.col("count").cast("double").alias("packets_estimate"))
     )
 
 

@@ -18,6 +18,8 @@ that show it, which needs one row per capture and protocol.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
@@ -334,20 +336,28 @@ DUMP_SCHEMA = StructType(
 )
 
 
+DELIVERED_SCHEMA = StructType([*DUMP_SCHEMA.fields, StructField("delivery", StringType())])
+
+
+def read_dump_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``(capture, line_no, text)`` of the keyed table at ``table_dir``."""
+    return stored.read_sources(spark, table_dir, DELIVERED_SCHEMA, "delivery").select(*DUMP_SCHEMA.fieldNames())
+
+
 def merge_dump_lines(dumps: DataFrame, table_dir: str) -> DataFrame:
     """Merges decoded lines into the keyed table at ``table_dir``, one row per (capture, line_no).
 
-    Rows agreeing on the key are copies, so any one is kept. The merged
-    state is written as the next version of the table, so the load never
-    overwrites files it reads, and loading the same lines again gives the
-    same rows.
+    Rows agreeing on the key are copies, so any one is kept. Only lines that
+    the table lacks are written, as a delivery of their own, so a load costs
+    what it adds, and loading the same lines again adds nothing.
     """
     spark = dumps.sparkSession
-    version = stored.committed_version(spark, table_dir)
-    current = stored.read_version(spark, table_dir, version, DUMP_SCHEMA)
-    merged = current.unionByName(dumps.select("capture", "line_no", "text")).dropDuplicates(["capture", "line_no"])
-    stored.write_version(merged, table_dir, version + 1)
-    return stored.read_current(spark, table_dir, DUMP_SCHEMA)
+    new, kept = dumps.select("capture", "line_no", "text").dropDuplicates(["capture", "line_no"]), read_dump_lines(spark, table_dir)
+    same_key = new["capture"].eqNullSafe(kept["capture"]) & new["line_no"].eqNullSafe(kept["line_no"])
+    delivery = F.lit(uuid.uuid4().hex).alias("delivery")
+    added = new.join(kept, same_key, "left_anti").select("*", delivery)
+    stored.replace_sources(added, table_dir, spark.range(1).select(delivery))
+    return read_dump_lines(spark, table_dir)
 
 
 def dump_lines_dedup_load_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,18 +27,22 @@ def write_totals(totals: DataFrame, path: str) -> None:
 
 
 def read_totals(spark: SparkSession, path: str) -> DataFrame:
-    """Reads written totals back as ``(position, wiki_code, total_views)``.
+    """Reads written totals back as ``(position, wiki_code, total_views)``."""
+    return with_position(read_unordered_totals(spark, path), [F.col("wiki_code")]).select("position", "wiki_code", "total_views")
+
+
+def read_unordered_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Reads written totals back as ``(wiki_code, total_views)``, where their order doesn't matter.
 
     The code is everything before the last tab and lines end with a line
     feed only, so a code holding a tab or a carriage return reads back whole.
     """
     value = F.col("value")
     split_at = F.length(value) - F.locate("\t", F.reverse(value))
-    rows = spark.read.text(path, lineSep="\n").select(
+    return spark.read.text(path, lineSep="\n").select(
         F.substring(value, F.lit(1), split_at).alias("wiki_code"),
         F.substring(value, split_at + 2, F.lit(1 << 30)).cast("bigint").alias("total_views"),
     )
-    return with_position(rows, [F.col("wiki_code")]).select("position", "wiki_code", "total_views")
 
 
 def write_ip_list(ips: DataFrame, path: str) -> None:
