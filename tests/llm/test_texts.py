@@ -174,6 +174,15 @@ def test_token_files(docs, texts):
     assert token_files.tokenize_to_files(docs.limit(0), file, end_id=1).count() == 0
 
 
+def test_probabilities_add_up_to_one():
+    draw = np.random.default_rng(4)
+    model = language_model.Parameters.first(draw.integers(0, 1000, language_model.OUTCOMES))
+    scorer, every = language_model.Scorer(model), np.arange(language_model.OUTCOMES)
+    for one, two in draw.integers(0, language_model.OUTCOMES, (20, 2)):
+        found = scorer.log10(np.full(len(every), one), np.full(len(every), two), every)
+        assert (10.0**found).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_language_model_scores(docs, texts):
     held_out = F.coalesce(F.col("doc_id") % 3 == 0, F.lit(False))
     found = [r for r in language_model.score_documents(docs, held_out).collect() if r.doc_id is not None]

@@ -19,7 +19,7 @@ class ChunkIds:
     At ``limit`` chunks the memory is emptied and filled anew.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 1 << 19):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 1 << 18):
         self.encode, self.limit = encode, limit
         self.forget()
 

@@ -34,7 +34,7 @@ END = 0
 SINGLE_WORDS = 767
 CLASSES = 768
 OUTCOMES = 1 + SINGLE_WORDS + CLASSES
-CLASS_CHARACTERS = 3
+CLASS_CHARACTERS = 2
 # The most words whose counts are sent to every task; all others are joined.
 KNOWN_WORDS = 1 << 18
 

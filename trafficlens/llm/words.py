@@ -10,11 +10,15 @@ import pyarrow.compute as pc
 
 # Working copies of a batch (lower-cased text, words, codes) take several
 # times the text's size, so larger batches are worked off in slices.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of at most ``max_bytes`` of text each, or one row if that is longer."""
+    """The same rows in slices of at most ``max_bytes`` of text each, or one row if that is longer.
+
+    Python workers outlive their tasks, so memory that is free after the last
+    slice goes back to the system, where the next stage may need it.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
@@ -24,6 +28,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int =
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array, lower: bool = True) -> tuple[pa.Array, np.ndarray]:
