@@ -8,7 +8,7 @@ from itertools import chain
 import numpy as np
 
 
-AT_ONCE = 1 << 15
+AT_ONCE = 1 << 12
 
 
 class ChunkIds:
