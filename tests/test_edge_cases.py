@@ -31,15 +31,17 @@ def test_large_header_values(spark):
     # Deliberately odd captures made for the test: an original length and a link type of more than 31 bits.
     record = HEADER + struct.pack("<IIII", 1, 0, 4, 2**32 - 1) + b"abcd"
     other = HEADER[:20] + struct.pack("<I", 2**31 + 5)
-    rows = pcap.decode_records(spark.createDataFrame([("a", record), ("b", other)], FILES)).collect()
-    assert {(r.capture, r.original_len) for r in rows if r.status is None} == {("a", 2**31 - 1)}
-    assert {(r.capture, r.status) for r in rows if r.status} == {("a", "ok"), ("b", "unsupported")}
+    captures = spark.createDataFrame([("a", record), ("b", other)], FILES)
+    packets = pcap.read_packets(captures, "permissive").select("capture", "original_len", "original_bytes")
+    assert [tuple(r) for r in packets.collect()] == [("a", 2**31 - 1, 2**32 - 1)]
+    headers = {(r.capture, r.status, r.link_type) for r in pcap.file_headers(captures).collect()}
+    assert headers == {("a", "ok", 1), ("b", "unsupported", 2**31 - 1)}
 
 
 @pytest.mark.parametrize("content", [b"", b"junk" * 9, HEADER + b"cut"])
 def test_strict_decoding_fails_on_damage(spark, content):
     with pytest.raises(Exception, match="capture 'a' is"):
-        pcap.decode_records(spark.createDataFrame([("a", content)], FILES), "strict").collect()
+        pcap.decode(spark.createDataFrame([("a", content)], FILES), "strict").collect()
 
 
 def test_days_without_rows(spark, tmp_path):
