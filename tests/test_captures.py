@@ -222,6 +222,35 @@ def test_handshakes_with_wrapped_numbers(spark):
     assert [tuple(r) for r in found] == [(SERVER, 443, 5, 3, 1, 2)]
 
 
+def test_packets_of_unanswered_clients_are_saved(spark, tmp_path):
+    alike = "11.0.0.1"  # shares the last three bytes with the suspect
+
+    def ask(client: str, port: int) -> bytes:
+        return tcp_frame(client, SERVER, (port, 443), 5, 0, 0x02)
+
+    answer = tcp_frame(SERVER, CLIENT, (443, 1), 8, 6, 0x12)
+    scan = [ask(CLIENT, 1), answer, ask(CLIENT, 2), ask(CLIENT, 3), ask(alike, 1), arp_frame(1, CLIENT, OTHER)]
+    half = [frame for port in range(4) for frame in (ask(OTHER, port), tcp_frame(SERVER, OTHER, (443, port), 8, 6, 0x12))][:4] + [ask(OTHER, 8), ask(OTHER, 9)]
+    icmp = ipv4_frame(OTHER, CLIENT, 1, payload=50)
+    ng = section("<") + interface("<", link=101) + enhanced("<", 0, 7, icmp[14:], 999) + enhanced("<", 0, 3, ipv4_frame(CLIENT, CLIENT, 17)[14:])
+    files_ = captures(spark, a=pcap_file(scan), b=pcap_file([*half, answer])[:-3], ng=ng)
+    (row,) = capture_jobs.export_suspect_packets(files_, str(tmp_path), min_attempts=3).collect()
+    originals = pcap.read_packets(files_, "permissive", pcap.ALL_FORMATS).where((F.col("src_ip") == CLIENT) | (F.col("dst_ip") == CLIENT))
+    expected = [tuple(r) for r in originals.orderBy("ts_us", "capture", "packet_no").select("ts_us", "src_ip", "dst_ip", "ip_proto").collect()]
+    size = 4 * (len(answer) - 14) + len(icmp) - 14 + len(ipv4_frame(CLIENT, CLIENT, 17)) - 14
+    assert (row.suspect_ip, row.captures, row.packets, row.bytes) == (CLIENT, 2, 6, size)
+
+    assert [path.name for path in (tmp_path / "captures").iterdir()] == [f"{CLIENT}.pcap"]
+    content = (tmp_path / "captures" / f"{CLIENT}.pcap").read_bytes()
+    assert len(content) == 24 + 16 * row.packets + row.bytes
+    written = pcap.read_packets(captures(spark, saved=content), "strict").orderBy("packet_no").collect()
+    assert [(r.ts_us, r.src_ip, r.dst_ip, r.ip_proto) for r in written] == expected
+    assert written[1].original_len == 999 and written[1].ts == row.first_ts + (written[1].ts - written[0].ts)
+
+    nobody = capture_jobs.export_suspect_packets(files_, str(tmp_path / "none"), min_attempts=4)
+    assert nobody.count() == 0
+
+
 def test_audit_of_decoded_text(spark, tmp_path):
     answer = udp_frame(RESOLVER, CLIENT, 53, 999, dns("a.example", record(TO_QUESTION, 1, quad(SERVER))))
     contents = {name: pcap_file([answer]) for name in ("same", "differs", "alone")} | {"unreadable": b"?" * 30}

@@ -147,6 +147,26 @@ def test_trending_articles(spark):
     ]
 
 
+def test_view_patterns(spark):
+    day = "pageviews-20240301-user"
+    lines = [
+        (day, "x A 1 desktop 9 B60C60"), (day + "2", "x A 1 desktop 9 C60B60"),  # one record, delivered twice
+        (day, "x A 2 mobile-web 9 A-5C40Y900"), (day, "x A 2 Desktop 9 A40"),
+        (day, "x B 3 desktop 9 A50"), (day, "x B 3 desktop 8 A50"),
+        (day, "y C 4 desktop 9 X100"), (day, "z D 5 desktop 9 A99"), ("undated", "x B 3 desktop 9 B5000"),
+    ]
+    found = ops.view_patterns(ops.parse_pageviews(spark.createDataFrame(lines, "file_name string, line string")))
+    rows = {r.article_title: tuple(r)[3:] for r in found.collect()}
+    # A's views: 40, 60 and 100 at hours 0 to 2. B has all of its 100 at hour 0.
+    assert rows == {
+        "A": (200, 2, 0.5, 0.6, pytest.approx(0.8)),
+        "B": (100, 0, 1.0, 1.0, pytest.approx(0.8)),
+        "C": (100, 23, 1.0, 1.0, None),
+    }
+    assert {(r.view_date, r.wiki_code) for r in found.collect()} == {(date(2024, 3, 1), "x"), (date(2024, 3, 1), "y")}
+    assert found.limit(0).count() == ops.view_patterns(ops.parse_pageviews(spark.createDataFrame([], "file_name string, line string"))).count() == 0
+
+
 def test_replaced_loads_are_not_read(spark, tmp_path):
     table, copy = f"{tmp_path}/table", f"{tmp_path}/copy"
     schema = spark.createDataFrame([], "name string, n int").schema

@@ -71,13 +71,8 @@ class Frames:
         return np.where(there, result, 0)
 
 
-def header_columns(frames: Frames, link: np.ndarray, payload_ports: tuple[int, ...] = ()) -> dict[str, pa.Array]:
-    """All header fields of the frames as Arrow columns.
-
-    ``link`` holds each frame's link type. ``payload`` is filled for UDP
-    packets from or to one of ``payload_ports``, as far as captured.
-    """
-    n = len(link)
+def network_layer(frames: Frames, link: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each frame's EtherType, whether it has one, and where its network header starts within it."""
     ethernet, cooked = link == LINK_ETHERNET, link == LINK_COOKED
     type_at = np.where(cooked, 14, 12)
     for _ in range(3):
@@ -86,8 +81,16 @@ def header_columns(frames: Frames, link: np.ndarray, payload_ports: tuple[int, .
     version = frames.number(0, 1, link == LINK_RAW) >> 4
     ether = np.where(version == 4, IPV4, np.where(version == 6, IPV6, ether))
     typed = (ethernet | cooked) & frames.has(type_at + 2) | (version == 4) | (version == 6)
-    l3 = np.where(link == LINK_RAW, 0, type_at + 2)
+    return ether, typed, np.where(link == LINK_RAW, 0, type_at + 2)
+
 
+def header_columns(frames: Frames, link: np.ndarray, payload_ports: tuple[int, ...] = ()) -> dict[str, pa.Array]:
+    """All header fields of the frames as Arrow columns.
+
+    ``link`` holds each frame's link type. ``payload`` is filled for UDP
+    packets from or to one of ``payload_ports``, as far as captured.
+    """
+    ether, typed, l3 = network_layer(frames, link)
     ipv4, ipv6, arp = (typed & (ether == kind) for kind in (IPV4, IPV6, ARP))
     whole_ipv4 = ipv4 & frames.has(l3 + 20)
     number = frames.number
@@ -135,7 +138,7 @@ def header_columns(frames: Frames, link: np.ndarray, payload_ports: tuple[int, .
     # Bytes after the datagram's stated end only fill up the frame.
     stated = number(l4 + 4, 2, wanted) - 8
     payload = np.minimum(frames.sizes - l4 - 8, np.where(stated >= 0, stated, frames.sizes))
-    sixteen = np.full(n, 16)
+    sixteen = np.full(len(link), 16)
     columns["src_ip6_bytes"] = cut(frames.data, frames.starts + l3 + 8, sixteen, ipv6 & frames.has(l3 + 24))
     columns["dst_ip6_bytes"] = cut(frames.data, frames.starts + l3 + 24, sixteen, ipv6 & frames.has(l3 + 40))
     columns["payload"] = cut(frames.data, frames.starts + l4 + 8, payload, wanted)

@@ -175,6 +175,14 @@ def connection_attempts(packets: DataFrame) -> DataFrame:
     )
 
 
+def unanswered_clients(packets: DataFrame, min_attempts: int = 20) -> DataFrame:
+    """``(client_value)`` of clients with ``min_attempts`` or more connection attempts in one capture, most of them unanswered."""
+    attempts, answered = F.count(F.lit(1)).alias("attempts"), F.count_if("answered").alias("answered")
+    per_capture = connection_attempts(packets).groupBy("capture", "client_value").agg(attempts, answered)
+    suspects = (F.col("attempts") >= min_attempts) & (2 * F.col("answered") < F.col("attempts"))
+    return per_capture.where(suspects).select("client_value").distinct()
+
+
 def tcp_handshakes(packets: DataFrame) -> DataFrame:
     """Connection attempts per server and port: how many were answered and completed, and by how many clients."""
     return (

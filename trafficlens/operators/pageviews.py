@@ -104,6 +104,18 @@ def reason_counts(lines: DataFrame, mode: str = "permissive") -> DataFrame:
     return classified.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("line_count"))
 
 
+def rejection_report(lines: DataFrame) -> DataFrame:
+    """``(reject_reason, line_count, batch_lines)``: rejected lines by reason, beside the number of all lines."""
+    counts = [F.count_if(F.col("reject_reason") == reason).alias(reason) for reason in pv.REJECT_REASONS]
+    by_reason = F.array(*[F.struct(F.lit(reason).alias("reject_reason"), F.col(reason).alias("line_count")) for reason in pv.REJECT_REASONS])
+    return (
+        classify_lines(lines)
+        .agg(F.count(F.lit(1)).alias("batch_lines"), *counts)
+        .select(F.inline(by_reason), "batch_lines")
+        .where(F.col("line_count") > 0)
+    )
+
+
 def wiki_views(records: DataFrame) -> DataFrame:
     """One ``(wiki_code, daily_total)`` per record, nothing grouped."""
     return records.select("wiki_code", "daily_total")
@@ -290,6 +302,54 @@ def trending_articles(records: DataFrame, k: int = 10, days: int = 7) -> DataFra
     )
 
 
+HOURS = range(24)
+
+
+def view_patterns(records: DataFrame, min_views: int = 100) -> DataFrame:
+    """How far the hours and devices of each article's views on a date differ from the rest of its wiki.
+
+    Automated views keep other hours than readers do. One row per date and
+    article with at least ``min_views`` hourly views: its busiest hour, the
+    share of desktop views, and ``distance``, the part of its views that would
+    have to move to another hour to match all other articles of the wiki (0
+    to 1, null if those have no views). Hours after 23 and counts below 1
+    don't count, nor do repeats of a record in other files of the date.
+    """
+    article = ["view_date", "wiki_code", "article_title"]
+    # Equal maps may list their hours in different order, so they are compared as sorted entries.
+    entries = F.sort_array(F.map_entries("hourly_counts")).alias("_entries")
+    dated = with_view_date(records).where(F.col("view_date").isNotNull())
+    once = dated.select("view_date", *RECORD_KEY, "daily_total", entries).distinct().withColumn("_hours", F.map_from_entries("_entries"))
+
+    def views(hour: int) -> Column:
+        return F.greatest(F.col("_hours")[hour], F.lit(0)).cast("bigint").alias(f"_{hour}")
+
+    hourly = once.select(*article, "tag", *[views(hour) for hour in HOURS])
+    sums = [F.coalesce(F.sum(f"_{hour}"), F.lit(0)) for hour in HOURS]
+    of_record = sum((F.col(f"_{hour}") for hour in HOURS), F.lit(0))
+    desktop = F.coalesce(F.sum(F.when(F.col("tag") == "desktop", of_record)), F.lit(0)).alias("_desktop")
+
+    def total(hours: str) -> Column:
+        return F.aggregate(hours, F.lit(0).cast("bigint"), lambda so_far, n: so_far + n)
+
+    articles = hourly.groupBy(*article).agg(F.array(*sums).alias("_own"), desktop)
+    articles = articles.withColumn("views", total("_own")).where(F.col("views") >= max(min_views, 1))
+    wikis = hourly.groupBy("view_date", "wiki_code").agg(F.array(*sums).alias("_all"))
+
+    compared = articles.join(wikis, ["view_date", "wiki_code"]).withColumn("_others", total("_all") - F.col("views"))
+    peak = F.array_max("_own")
+    apart = F.zip_with("_own", "_all", lambda own, all_: F.abs(own / F.col("views") - (all_ - own) / F.col("_others")))
+    distance = F.aggregate(apart, F.lit(0.0), lambda so_far, part: so_far + part) / 2
+    return compared.select(
+        *article,
+        "views",
+        (F.array_position("_own", peak) - 1).cast("int").alias("peak_hour"),
+        (peak / F.col("views")).alias("peak_share"),
+        (F.col("_desktop") / F.col("views")).alias("desktop_share"),
+        F.when(F.col("_others") > 0, distance).alias("distance"),
+    )
+
+
 def article_daily_views(records: DataFrame) -> DataFrame:
     """``(wiki_code, article_title, view_date, views, tag_count)`` for dated records.
 

@@ -31,7 +31,7 @@ from trafficlens.operators import connections as cn
 from trafficlens.operators import mentions as mn
 from trafficlens.operators import packets as pkt
 from trafficlens.session import new_work_folder
-from trafficlens.sources import pcap, stored, tables, text_sinks
+from trafficlens.sources import capture_output, pcap, stored, tables, text_sinks
 
 KIND_IP = "ip"
 KIND_PROTOCOL = "protocol"
@@ -248,6 +248,45 @@ def domain_traffic_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_domain_traffic(tables.trace_files(spark, folder), new_work_folder(spark, "domain_traffic"))
 
 
+# Packets of suspicious hosts.
+
+
+def export_suspect_packets(files: DataFrame, work: str, min_attempts: int = 20) -> DataFrame:
+    """Saves all packets of clients whose connection attempts mostly go unanswered, a capture file for each.
+
+    The files are written to ``{work}/captures``, named by address. A first
+    pass over the captures finds the suspects from header fields. In the
+    second, only packets that may be theirs leave the task that reads them.
+    Returns one row per suspect: the captures that hold its packets, their
+    number, size and times.
+    """
+    spark = files.sparkSession
+    suspects = cn.unanswered_clients(pcap.decode(files, "permissive", pcap.ALL_FORMATS), min_attempts)
+    suspects.write.parquet(f"{work}/suspects")
+    suspects = spark.read.schema(suspects.schema).parquet(f"{work}/suspects")
+
+    datagrams = pcap.read_datagrams(files, pcap.address_slots(suspects, "client_value"))
+    ends = F.explode(F.array_distinct(F.array("src_ip_value", "dst_ip_value"))).alias("client_value")
+    theirs = datagrams.select("*", ends).join(suspects, "client_value")
+    written = capture_output.write_capture_files(theirs.withColumn("ip", pk.dotted_quad(F.col("client_value"))), f"{work}/captures")
+    written.write.parquet(f"{work}/written")
+    return (
+        spark.read.schema(written.schema).parquet(f"{work}/written")
+        .groupBy(F.col("ip").alias("suspect_ip"))
+        .agg(
+            F.count_distinct("capture").alias("captures"),
+            F.sum("packets").alias("packets"),
+            F.sum("bytes").alias("bytes"),
+            F.timestamp_micros(F.min("first_us")).alias("first_ts"),
+            F.timestamp_micros(F.max("last_us")).alias("last_ts"),
+        )
+    )
+
+
+def suspect_packets_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    return export_suspect_packets(tables.trace_files(spark, folder), new_work_folder(spark, "suspect_packets_export"))
+
+
 # Address export.
 
 

@@ -164,6 +164,69 @@ def read_packets(captures: DataFrame, mode: str = "strict", formats: tuple[str,
     return pk.with_text_fields(decode(captures, mode, formats, payload_ports))
 
 
+DATAGRAM_SCHEMA = pa.schema(
+    [
+        ("capture", pa.string()),
+        ("packet_no", pa.int64()),
+        ("ts_us", pa.int64()),
+        ("src_ip_value", pa.int64()),
+        ("dst_ip_value", pa.int64()),
+        ("original_bytes", pa.int64()),
+        ("datagram", pa.binary()),
+    ]
+)
+
+# An address is looked up by its last three bytes.
+ADDRESS_SLOTS = 1 << 24
+
+
+def address_slots(addresses: DataFrame, column: str) -> np.ndarray:
+    """Which endings of three bytes the addresses in ``column`` have, as :data:`ADDRESS_SLOTS` bits.
+
+    Spark gathers the bits, so 2 MB reach the driver at most, however many addresses there are.
+    """
+    slot = F.pmod(F.col(column), F.lit(ADDRESS_SLOTS)) + 1
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
+    slots = np.zeros(ADDRESS_SLOTS // 8, np.uint8)
+    for part, found in addresses.groupBy(F.bitmap_bucket_number(slot)).agg(bits).collect():
+        slots[(part - 1) * len(found) : part * len(found)] = np.frombuffer(found, np.uint8)
+    return slots
+
+
+def _datagram_batch(path: str, packets: Packets, before: int, slots: np.ndarray) -> pa.RecordBatch:
+    frames = headers.Frames(packets.data, packets.starts, packets.sizes)
+    ether, typed, start = headers.network_layer(frames, packets.link)
+    wanted = typed & (ether == headers.IPV4) & frames.has(start + 20) & (packets.time_us != NO_TIME)
+    source, target = frames.number(start + 12, 4, wanted), frames.number(start + 16, 4, wanted)
+    known = [slots[end % ADDRESS_SLOTS >> 3] >> (end & 7) & 1 == 1 for end in (source, target)]
+    rows = np.flatnonzero(wanted & (known[0] | known[1]))
+    start = start[rows]
+    datagrams = headers.cut(packets.data, packets.starts[rows] + start, packets.sizes[rows] - start, np.ones(len(rows), bool))
+    numbers = [rows + before + 1, packets.time_us[rows], source[rows], target[rows], np.maximum(packets.original[rows] - start, 0)]
+    columns = [pa.repeat(pa.scalar(path, pa.string()), len(rows)), *map(pa.array, numbers), datagrams]
+    return pa.RecordBatch.from_arrays(columns, schema=DATAGRAM_SCHEMA)
+
+
+def read_datagrams(captures: DataFrame, slots: np.ndarray, formats: tuple[str, ...] = ALL_FORMATS) -> DataFrame:
+    """IPv4 packets with a time whose source or target may be among the addresses of ``slots``.
+
+    ``datagram`` holds the packet from its IPv4 header to its captured end.
+    Addresses that end alike share a slot (:func:`address_slots`), so a join
+    with the addresses must follow; all other packets stay in the task that
+    reads them. Damaged files give the packets before the damage.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, content in _rows(batches):
+            with _read(path, content) as source:
+                before = 0
+                for packets in open_capture(source, formats)[1]:
+                    yield _datagram_batch(path, packets, before, slots)
+                    before += len(packets.starts)
+
+    return _files(captures).mapInArrow(run, from_arrow_schema(DATAGRAM_SCHEMA))
+
+
 def file_headers(captures: DataFrame, formats: tuple[str, ...] = (PCAP,)) -> DataFrame:
     """One row per file in the layout of :data:`STATUS_SCHEMA`, from record lengths alone.
 

@@ -98,7 +98,7 @@ def write_batch_partition(df: DataFrame, table_dir: str, batch_id: int) -> None:
 
 def read_batch_partitions(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
     """All rows of a batch-partitioned table (empty before the first batch)."""
-    with_batch = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+    with_batch = StructType([f for f in schema.fields if f.name != "batch_id"] + [StructField("batch_id", LongType())])
     try:
         return spark.read.schema(with_batch).parquet(table_dir).select(*schema.fieldNames())
     except Exception as error:
@@ -156,12 +156,14 @@ def start_wiki_totals_stream(lines: DataFrame, work: str, once: bool = False) ->
     """Keeps ``{work}/totals`` equal to the wiki totals of every line seen so far.
 
     ``lines`` is a stream of ``(file_name, line)``. Rejected lines never
-    fail the stream; they go to ``{work}/quarantine`` with their reason.
+    fail the stream; they go to ``{work}/quarantine`` with their reason,
+    and each batch's counts of them to ``{work}/quarantine_report``.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = batch.persist()
         write_batch_partition(ops.rejected_lines(classified), f"{work}/quarantine", batch_id)
+        write_batch_partition(ops.rejection_report(classified), f"{work}/quarantine_report", batch_id)
         partial = ops.wiki_totals(ops.parse_pageviews(classified))
         fold_into_state(partial, f"{work}/totals", batch_id, WIKI_TOTALS_SCHEMA, ["wiki_code"], ["total_views"])
         classified.unpersist()
@@ -178,6 +180,19 @@ def read_stream_quarantine(spark: SparkSession, work: str) -> DataFrame:
     return read_batch_partitions(spark, f"{work}/quarantine", schema)
 
 
+def read_quarantine_report(spark: SparkSession, work: str) -> DataFrame:
+    """``(batch_id, reject_reason, line_count, batch_lines)`` of every batch with rejected lines."""
+    schema = StructType(
+        [
+            StructField("batch_id", LongType()),
+            StructField("reject_reason", StringType()),
+            StructField("line_count", LongType()),
+            StructField("batch_lines", LongType()),
+        ]
+    )
+    return read_batch_partitions(spark, f"{work}/quarantine_report", schema)
+
+
 # Capture ingest.
 
 
