@@ -169,6 +169,19 @@ def test_printed_texts_of_payloads():
     assert list(payloads.dns_texts(pointer)) == ["4.3.2.1.in-addr.arpa", "a.example"]
 
 
+def test_messages_are_read_where_captures_are_decoded(spark):
+    """The messages are made up for the test."""
+    get = bytes.fromhex("302602010004067075626c6963a019020101020100020100300e300c06082b060102010105000500")
+    pointer = dns("4.3.2.1.in-addr.arpa", record(TO_QUESTION, 12, name("a.example")), record(TO_QUESTION, 1, quad(OTHER)))
+    frames = [udp_frame(CLIENT, SERVER, 999, 161, get), udp_frame(RESOLVER, CLIENT, 53, 999, pointer), udp_frame(CLIENT, SERVER, 999, 80, pointer)]
+    values = capture_jobs.packet_values(captures(spark, a=pcap_file([*frames, ipv4_frame(CLIENT, SERVER, 6)])), with_payloads=True)
+    ips = {r.value for r in values.where("kind = 'ip'").collect()}
+    assert ips >= {CLIENT, SERVER, RESOLVER, OTHER, "4.3.2.1", "1.3.6.1"}
+    # A second Python step would double the workers that an executor holds.
+    plan = values._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+
+
 def test_lookups(spark):
     def sent(query: str, response: bool, number: int, code: int = 0) -> bytes:
         ends = (RESOLVER, CLIENT, 53, 999) if response else (CLIENT, RESOLVER, 999, 53)

@@ -50,8 +50,7 @@ def packet_values(files: DataFrame, with_payloads: bool = False, formats: tuple[
     addresses and object ids of DNS and SNMP messages over UDP, which a text
     decoder prints too.
     """
-    ports = (payloads.DNS_PORT, *payloads.SNMP_PORTS) if with_payloads else ()
-    packets = pcap.read_packets(files, "permissive", formats, ports)
+    packets = (pcap.read_printed_packets if with_payloads else pcap.read_packets)(files, "permissive", formats)
     ipv4 = (F.col("ether_type") == pk.ETHERTYPE_IPV4) & F.col("src_ip").isNotNull()
     addresses = F.filter(
         F.array(
@@ -68,8 +67,6 @@ def packet_values(files: DataFrame, with_payloads: bool = False, formats: tuple[
 
     found = [tagged(KIND_IP, addresses), tagged(KIND_PROTOCOL, F.array_compact(F.array(pk.protocol_name(F.col("ip_proto")))))]
     if with_payloads:
-        service = F.when(F.col("src_port").isin(*ports), F.col("src_port")).otherwise(F.col("dst_port"))
-        packets = packets.withColumn("texts", F.array_join(payloads.payload_texts("payload", service), "\n"))
         texts = F.coalesce("texts", F.lit(""))
         found += [tagged(KIND_IP, tx.ip_matches(texts)), tagged(KIND_PROTOCOL, tx.protocol_matches(texts))]
     values = packets.select("capture", F.explode(F.array_distinct(F.concat(*found))).alias("_v"))
