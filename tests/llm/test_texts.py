@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import os
 import random
+import subprocess
+import sys
 from collections import Counter
 from zlib import crc32
 
@@ -119,6 +121,21 @@ def test_budgets_match_plain_sharing(spark):
                 assert found.get(key, 0.0) == pytest.approx(budget, abs=1e-6)
 
 
+def test_tokenizers_start_no_threads():
+    script = """
+import os
+from tokenizers import Tokenizer, models
+from trafficlens.llm.chunks import ChunkIds
+tokenizer = Tokenizer(models.WordLevel({"a": 0}, "a"))
+before = len(os.listdir("/proc/self/task"))
+ChunkIds(lambda chunks: [found.ids for found in tokenizer.encode_batch_fast(chunks)]).ids_of([str(i) for i in range(5000)])
+print(len(os.listdir("/proc/self/task")) - before)
+"""
+    settings = {name: value for name, value in os.environ.items() if name != "TOKENIZERS_PARALLELISM"}
+    found = subprocess.run([sys.executable, "-c", script], env=settings | {"PYTHONPATH": os.pathsep.join(sys.path)}, capture_output=True, text=True, check=True)
+    assert found.stdout.split() == ["0"]
+
+
 def test_sentencepiece_parity_and_round_trip(docs, texts):
     model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     encoded = sentencepiece_codec.encode_documents(docs, model)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from itertools import chain
 
@@ -17,9 +18,13 @@ class ChunkIds:
     Tokenizers that never join characters across a chunk's edge give a text
     the ids of its chunks in order, so frequent words need no second look.
     At ``limit`` chunks the memory is emptied and filled anew.
+
+    Spark runs a task on every core, so tokenizers get no threads of their own:
+    those of all tasks would spend much of their time waiting for each other.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 1 << 18):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.encode, self.limit = encode, limit
         self.forget()
 

@@ -92,7 +92,7 @@ class PieceCodec:
         self.whole = model.trainer_spec.model_type == model.trainer_spec.UNIGRAM or any(re.search(f"[^{SPACE}]{SPACE}", piece.piece) for piece in model.pieces)
         self.lossy: set[str] = set()
         self.differing: set[str] = set()
-        self.cache = ChunkIds(self._encode_chunks)
+        self.cache = ChunkIds(self._encode_chunks, limit=3 << 18)
 
     def _encode_chunks(self, chunks: list[str]) -> list[list[int]]:
         found = [encoded.ids for encoded in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
