@@ -41,6 +41,8 @@ def refine(a: np.ndarray, x: np.ndarray, turns: int = 12) -> tuple[np.ndarray, n
     size, one = np.abs(a).sum(axis=1).max(), np.eye(len(a), dtype=PRECISE)
     for _ in range(turns):
         wrong_angle, turned = one - x.T @ x, x.T @ a @ x
+        # Rounding makes it unsymmetric, which nearly equal eigenvalues would magnify into wrong angles.
+        turned = (turned + turned.T) / 2
         values = np.diag(turned) / (1 - np.diag(wrong_angle))
         left = turned - np.diag(values)
         gap = 2 * (np.linalg.norm(left.astype(float)) + size * np.linalg.norm(wrong_angle.astype(float)))
@@ -54,6 +56,8 @@ def refine(a: np.ndarray, x: np.ndarray, turns: int = 12) -> tuple[np.ndarray, n
             x[:, group] = own @ np.linalg.eigh(((inner + inner.T) / 2).astype(float))[1]
         if np.abs(step).max() < np.finfo(float).eps / 64:
             break
+    # Within the space of nearly equal eigenvalues the last step may have been long enough to leave a wrong angle.
+    x = x + x @ (one - x.T @ x) / 2
     x = x / np.sqrt((x * x).sum(axis=0))
     return ((x * (a @ x)).sum(axis=0)), x
 
